@@ -362,3 +362,19 @@ SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY close DESC, ticker, bar_d
        ticker, bar_date, close FROM (SELECT DISTINCT * FROM price_bars) b WHERE close IS NOT NULL) t
 WHERE rank <= 10
 """
+
+
+# --- loading price files -----------------------------------------------------
+
+def load_price_files(spark: SparkSession, csv_folder: str, out_folder: str) -> DataFrame:
+    """Load daily price CSV files (header, inferred types), drop exact repeats, write parquet.
+
+    Inferred integer columns are widened to bigint.  The output folder is
+    overwritten, so a rerun or a restart after a failure leaves exactly one
+    copy of each bar.
+    """
+    from tessera.sources.csv import read_csv
+
+    raw = read_csv(spark, csv_folder)
+    raw.distinct().select(*BAR_COLUMNS).write.mode("overwrite").parquet(out_folder)
+    return spark.read.parquet(out_folder)
