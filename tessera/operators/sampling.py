@@ -19,14 +19,14 @@ def round_half_even(x: float) -> int:
     return int(round(x))
 
 
-def k_smallest_threshold(df: DataFrame, score: Column, k: int) -> tuple[int, int] | None:
-    """``(t, r)``: the k smallest scores are all scores below ``t`` plus ``r`` rows equal to it.
+def k_smallest_threshold(df: DataFrame, score: Column, k: int) -> tuple[int, int, int] | None:
+    """``(t, r, e)``: the k smallest scores are all scores below ``t`` plus ``r`` of the ``e`` rows equal to it.
 
     None when the table has at most ``k`` rows.
     """
     if k <= 0:
-        return (0, 0)
-    prefix, shift, need = 0, 63, k
+        return (-1, 0, 0)
+    prefix, shift, need, equal = 0, 63, k, 0
     for low in _LEVELS:
         width = shift - low
         candidates = df.where(F.shiftright(score, shift) == F.lit(prefix)) if shift < 63 else df
@@ -37,12 +37,13 @@ def k_smallest_threshold(df: DataFrame, score: Column, k: int) -> tuple[int, int
             if below + c >= need:
                 prefix = (prefix << width) | d
                 need -= below
+                equal = c
                 break
             below += c
         else:
             return None
         shift = low
-    return prefix, need
+    return prefix, need, equal
 
 
 def take_smallest(df: DataFrame, score: Column, tiebreak: str, k: int) -> DataFrame:
@@ -50,23 +51,26 @@ def take_smallest(df: DataFrame, score: Column, tiebreak: str, k: int) -> DataFr
     cut = k_smallest_threshold(df, score, k)
     if cut is None:
         return df
-    t, r = cut
-    if k <= 0:
-        return df.limit(0)
+    t, r, e = cut
+    if r == e:
+        return df.where(score <= F.lit(t))
     return df.where(score < F.lit(t)).unionByName(df.where(score == F.lit(t)).orderBy(tiebreak).limit(r))
 
 
 def mark_smallest(df: DataFrame, score: Column, tiebreak: str, k: int, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether the row is among the ``k`` smallest scores.
 
-    Rows above or below the cut are marked by a narrow filter; only rows equal
-    to the cut (hash collisions, practically one row) are ranked.
+    Usually every row equal to the cut is taken and the flag is one narrow
+    comparison; only when rows share the cut's hash and just some of them are
+    needed are those few rows ranked.
     """
     cut = k_smallest_threshold(df, score, k)
     if cut is None:
         return df.withColumn(flag, F.lit(True))
-    t, r = cut
+    t, r, e = cut
     s = F.lit(t)
+    if r == e:
+        return df.withColumn(flag, score <= s)
     ties = (df.where(score == s)
             .withColumn("_tie", F.row_number().over(Window.partitionBy(score).orderBy(tiebreak)))
             .withColumn(flag, F.col("_tie") <= r).drop("_tie"))
