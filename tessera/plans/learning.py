@@ -143,3 +143,28 @@ SELECT user_id, movie_id, arg_max(rating, struct_pack(t := rated_at, r := rating
 FROM (SELECT DISTINCT user_id, movie_id, rating, rated_at FROM movie_ratings) d
 GROUP BY user_id, movie_id
 """
+
+
+def churn_csv_round_trip(spark: SparkSession, accounts: DataFrame, folder: str) -> DataFrame:
+    """Write the accounts as a CSV folder (header, id as a plain first column) and read it back.
+
+    Addresses hold newlines, so the read lets quoted fields span lines; the
+    original schema is applied on the way back, and timestamps keep microseconds.
+    """
+    from tessera.sources.csv import csv_round_trip
+
+    ordered = accounts.select("account_id", *[c for c in accounts.columns if c != "account_id"])
+    return csv_round_trip(spark, ordered, folder, multiline=True)
+
+
+def write_csv_with_index_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    from tessera.session import fresh_folder
+
+    accounts = read_table(spark, data_dir, "churn_accounts")
+    return churn_csv_round_trip(spark, accounts, folder or fresh_folder(spark, "churn-accounts-csv"))
+
+
+WRITE_CSV_WITH_INDEX_SQL = """
+SELECT account_id, names, age, total_purchase, account_manager, years, num_sites, onboard_date, location, company, churn
+FROM churn_accounts
+"""
