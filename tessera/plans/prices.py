@@ -378,3 +378,61 @@ def load_price_files(spark: SparkSession, csv_folder: str, out_folder: str) -> D
     raw = read_csv(spark, csv_folder)
     raw.distinct().select(*BAR_COLUMNS).write.mode("overwrite").parquet(out_folder)
     return spark.read.parquet(out_folder)
+
+
+# --- trends over time, per ticker --------------------------------------------
+
+def daily_returns(bars: DataFrame) -> DataFrame:
+    """Each bar with the ticker's previous close and the close-to-close return.
+
+    The window is partitioned by ticker over de-duplicated bars, so a
+    partition holds at most one row per trading day of one ticker.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("ticker").orderBy("bar_date")
+    prev = F.lag("close").over(w)
+    return bars.select("ticker", "bar_date", "close", prev.alias("prev_close")).withColumn(
+        "daily_return", ratio(F.col("close") - F.col("prev_close"), F.col("prev_close")))
+
+
+def daily_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_returns(_bars(spark, data_dir))
+
+
+DAILY_RETURNS_SQL = """
+SELECT ticker, bar_date, close, prev_close,
+       CASE WHEN prev_close = 0 THEN NULL ELSE (close - prev_close) / prev_close END AS daily_return
+FROM (SELECT ticker, bar_date, close, lag(close) OVER (PARTITION BY ticker ORDER BY bar_date) AS prev_close
+      FROM (SELECT DISTINCT * FROM price_bars) b) t
+"""
+
+
+def monthly_close_trend(bars: DataFrame) -> DataFrame:
+    """Mean close per ticker and calendar month, with the change from the month before.
+
+    Months are aggregated first (partial aggregation), so the window runs over
+    one row per ticker and month.
+    """
+    from pyspark.sql import Window
+
+    monthly = bars.groupBy("ticker", F.year("bar_date").alias("year"), F.month("bar_date").alias("month")).agg(
+        F.avg("close").alias("mean_close"))
+    w = Window.partitionBy("ticker").orderBy("year", "month")
+    prev = F.lag("mean_close").over(w)
+    return monthly.withColumn("change", F.col("mean_close") - prev).withColumn(
+        "change_pct", ratio(F.col("mean_close") - prev, prev) * 100.0)
+
+
+def monthly_close_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_close_trend(_bars(spark, data_dir))
+
+
+MONTHLY_CLOSE_TREND_SQL = """
+SELECT ticker, year, month, mean_close, mean_close - prev AS change,
+       CASE WHEN prev = 0 THEN NULL ELSE (mean_close - prev) / prev * 100.0 END AS change_pct
+FROM (SELECT *, lag(mean_close) OVER (PARTITION BY ticker ORDER BY year, month) AS prev FROM (
+        SELECT ticker, CAST(year(bar_date) AS INTEGER) AS year, CAST(month(bar_date) AS INTEGER) AS month,
+               avg(close) AS mean_close
+        FROM (SELECT DISTINCT * FROM price_bars) b GROUP BY ALL) m) t
+"""
