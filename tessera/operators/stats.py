@@ -1,4 +1,4 @@
-"""Column profiles computed in one aggregate pass, then unpivoted."""
+"""Column profiles: constant-size aggregates plus exact quantiles from a distributed sort."""
 
 from __future__ import annotations
 
@@ -6,31 +6,58 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
+from tessera.operators.ordering import with_position
+
 PROFILE_STATS = ("n", "mean", "std", "min", "p25", "p50", "p75", "max")
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUARTILES) -> DataFrame:
+    """``(column, p, value)``: linearly interpolated quantiles of each column's non-null values.
+
+    With sorted values v_0..v_{n-1}, quantile p lies at h = p * (n - 1) between
+    v_floor(h) and v_ceil(h).  The (column, value) pairs are sorted once across
+    tasks and numbered; only the two neighbours of each wanted position are
+    then picked out through a broadcast of the wanted positions (two per
+    column and quantile), so no task ever holds a whole column.
+    """
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])).alias("r"))
+    values = pairs.select("r.*").where(F.col("value").isNotNull())
+    ranked = with_position(values, [F.col("column"), F.col("value")], "pos")
+    spans = ranked.groupBy("column").agg(F.min("pos").alias("start"), F.count(F.lit(1)).alias("n"))
+    wanted = spans.select("column", "start", "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
+    h = F.col("p") * (F.col("n") - 1)
+    wanted = wanted.select("column", "p", (h - F.floor(h)).alias("frac"),
+                           (F.col("start") + F.floor(h)).cast("long").alias("lo_pos"),
+                           (F.col("start") + F.ceil(h)).cast("long").alias("hi_pos"))
+    ends = wanted.select("column", "p", "frac", F.explode(F.array(
+        F.struct(F.lit("lo").alias("end"), F.col("lo_pos").alias("pos")),
+        F.struct(F.lit("hi").alias("end"), F.col("hi_pos").alias("pos")))).alias("e")).select(
+        "column", "p", "frac", "e.end", "e.pos")
+    picked = ranked.select("pos", "value").join(F.broadcast(ends), "pos")
+    lo = F.max(F.when(F.col("end") == "lo", F.col("value")))
+    hi = F.max(F.when(F.col("end") == "hi", F.col("value")))
+    return picked.groupBy("column", "p").agg(lo.alias("lo"), hi.alias("hi"), F.first("frac").alias("frac")).select(
+        "column", "p", (F.col("lo") + F.col("frac") * (F.col("hi") - F.col("lo"))).alias("value"))
 
 
 def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: count, mean, sample std, extremes and interpolated quartiles.
 
-    All columns are aggregated in a single pass with partial aggregation, so the
-    shuffle carries only per-task buffers; the one-row result is then unpivoted.
-    Quartiles interpolate linearly between neighbours, as ``percentile`` does.
+    Count, mean, std and extremes come from one pass with partial aggregation
+    (constant-size buffers); quartiles come from ``exact_quantiles``.
     """
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"mean{i}"),
-            F.stddev_samp(x).alias(f"std{i}"),
-            F.min(x).alias(f"min{i}"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"),
-            F.max(x).alias(f"max{i}"),
-        ]
+        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"),
+                 F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
     one = df.agg(*aggs)
     rows = [F.struct(F.lit(c).alias("column"), F.col(f"n{i}").alias("n"), F.col(f"mean{i}").alias("mean"),
-                     F.col(f"std{i}").alias("std"), F.col(f"min{i}").alias("min"),
-                     F.col(f"q{i}")[0].alias("p25"), F.col(f"q{i}")[1].alias("p50"),
-                     F.col(f"q{i}")[2].alias("p75"), F.col(f"max{i}").alias("max"))
+                     F.col(f"std{i}").alias("std"), F.col(f"min{i}").alias("min"), F.col(f"max{i}").alias("max"))
             for i, c in enumerate(columns)]
-    return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    base = one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    q = exact_quantiles(df, columns, QUARTILES).groupBy("column").pivot("p", list(QUARTILES)).agg(F.first("value"))
+    q = q.select("column", *[F.col(f"`{p}`").alias(name) for p, name in zip(QUARTILES, ("p25", "p50", "p75"))])
+    return base.join(q, "column", "left").select("column", "n", "mean", "std", "min", "p25", "p50", "p75", "max")

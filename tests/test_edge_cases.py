@@ -173,3 +173,16 @@ def test_csv_round_trip_keeps_newlines_quotes_and_spaces(spark, tmp_path):
     assert back[0].s == 'a "quoted", value' and back[0].addr == "line one\nline two" and back[0].t == ts
     assert back[0].p == " lead" and back[1].p == "trail " and math.isnan(back[0].x)
     assert back[1].s is None and back[1].t is None and back[1].x is None
+
+
+def test_profile_quartiles_interpolate_and_handle_empty_columns(spark):
+    import numpy as np
+    from tessera.operators.stats import numeric_profile
+    rows = [(float(i % 7), None, 5.0 if i == 0 else None) for i in range(41)]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(5)
+    got = {r.column: r for r in numeric_profile(df, ["a", "b", "c"]).collect()}
+    values = np.array([r[0] for r in rows])
+    for q, name in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75")]:
+        assert math.isclose(getattr(got["a"], name), float(np.quantile(values, q)), rel_tol=1e-12)
+    assert got["b"].n == 0 and got["b"].p50 is None and got["b"].mean is None
+    assert got["c"].n == 1 and got["c"].p25 == got["c"].p75 == 5.0 and got["c"].std is None
