@@ -14,14 +14,17 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number every row 1..n in a total order.
 
-    The sort is range-partitioned across tasks.  Each partition's row count is
-    gathered (one row per partition, a bounded table that is broadcast) and
-    turned into offsets, so no single task ever sees the whole table.  The
-    sorted rows are checkpointed once so counts and rows come from the same
-    materialisation even if an executor is lost.
+    The sort is range-partitioned across tasks, with a per-row id as the last
+    key so that even a block of identical rows is split between tasks.  Each
+    partition's row count is gathered (one row per partition, a bounded table
+    that is broadcast) and turned into offsets, so no single task ever sees
+    the whole table.  The sorted rows are checkpointed once so counts and rows
+    come from the same materialisation even if an executor is lost.
     """
     shared_root(df.sparkSession)
-    tagged = (df.orderBy(*order)
+    tagged = (df.withColumn("_tie", F.monotonically_increasing_id())
+              .orderBy(*order, F.col("_tie"))
+              .drop("_tie")
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id())
               .checkpoint(eager=True))
