@@ -10,19 +10,28 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = None, app_name: str = "tessera",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings these jobs assume: UTC, AQE on, no web UI."""
+def build_session(master: str | None = None, app_name: str = "tessera", shuffle_partitions: int | None = None,
+                  advisory_partition_bytes: str = "256m", rocksdb_state: bool = False) -> SparkSession:
+    """A session with the settings these jobs assume: UTC, AQE on, no web UI.
+
+    For very large inputs give many shuffle partitions (AQE coalesces small
+    ones toward ``advisory_partition_bytes`` and splits skewed join
+    partitions) and keep large streaming state in RocksDB, off the JVM heap.
+    """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.ui.enabled", "false"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass",
+                                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     return builder.getOrCreate()
 
 
