@@ -167,12 +167,13 @@ def test_csv_round_trip_keeps_newlines_quotes_and_spaces(spark, tmp_path):
     from tessera.sources.csv import csv_round_trip
     ts = dt.datetime(2010, 5, 6, 7, 8, 9, 123456)
     df = spark.createDataFrame([(1, 'a "quoted", value', "line one\nline two", ts, " lead", float("nan")),
-                                (2, None, "x", None, "trail ", None)],
+                                (2, None, "x", None, "trail ", None), (3, "", "", ts, "", 1.5)],
                                "id long, s string, addr string, t timestamp, p string, x double")
     back = csv_round_trip(spark, df, str(tmp_path / "csv"), multiline=True).orderBy("id").collect()
     assert back[0].s == 'a "quoted", value' and back[0].addr == "line one\nline two" and back[0].t == ts
     assert back[0].p == " lead" and back[1].p == "trail " and math.isnan(back[0].x)
     assert back[1].s is None and back[1].t is None and back[1].x is None
+    assert back[2].s == "" and back[2].addr == "" and back[2].p == ""
 
 
 def test_profile_quartiles_interpolate_and_handle_empty_columns(spark):
