@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python computations on the same tables."""
+"""Queries with no SQL statement of their result, checked against plain-Python computations on the same tables."""
 
 import json
 import math
