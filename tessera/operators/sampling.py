@@ -22,7 +22,10 @@ def round_half_even(x: float) -> int:
 def k_smallest_threshold(df: DataFrame, score: Column, k: int) -> tuple[int, int, int] | None:
     """``(t, r, e)``: the k smallest scores are all scores below ``t`` plus ``r`` of the ``e`` rows equal to it.
 
-    None when the table has at most ``k`` rows.
+    When ``r`` is 0 the cut is simply "below t" (``e`` is then not counted).
+    None when the table has at most ``k`` rows.  The search stops early when
+    the boundary bucket is needed whole, which on tables of fewer than about
+    65,000 rows usually happens after the first level.
     """
     if k <= 0:
         return (-1, 0, 0)
@@ -38,6 +41,8 @@ def k_smallest_threshold(df: DataFrame, score: Column, k: int) -> tuple[int, int
                 prefix = (prefix << width) | d
                 need -= below
                 equal = c
+                if c == need and low > 0:
+                    return ((prefix + 1) << low), 0, -1
                 break
             below += c
         else:
@@ -52,6 +57,8 @@ def take_smallest(df: DataFrame, score: Column, tiebreak: str, k: int) -> DataFr
     if cut is None:
         return df
     t, r, e = cut
+    if r == 0:
+        return df.where(score < F.lit(t))
     if r == e:
         return df.where(score <= F.lit(t))
     return df.where(score < F.lit(t)).unionByName(df.where(score == F.lit(t)).orderBy(tiebreak).limit(r))
@@ -69,6 +76,8 @@ def mark_smallest(df: DataFrame, score: Column, tiebreak: str, k: int, flag: str
         return df.withColumn(flag, F.lit(True))
     t, r, e = cut
     s = F.lit(t)
+    if r == 0:
+        return df.withColumn(flag, score < s)
     if r == e:
         return df.withColumn(flag, score <= s)
     ties = (df.where(score == s)

@@ -105,3 +105,17 @@ def test_synthesized_cards_pass_luhn(spark, sf001):
               F.count_if(F.col("email").rlike("^[a-z]+\\.[a-z]+[0-9]+@example\\.(com|net|org)$")),
               F.count_if(F.col("ip_address").rlike("^[0-9]{1,3}(\\.[0-9]{1,3}){3}$"))).first()
     assert r[0] == r[1] == r[2] == r[3]
+
+
+def test_exact_selection_matches_sorting_by_hash(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.functions.draws import hash63
+    from tessera.operators.sampling import take_smallest
+    # Sizes on both sides of the early stop, including repeated scores from repeated keys.
+    for n, k in [(50, 17), (5000, 1234), (200000, 70001)]:
+        df = spark.range(n).withColumn("key", F.col("id") % (n - 3))
+        score = hash63(9, F.col("key"))
+        got = sorted(r.id for r in take_smallest(df, score, "id", k).collect())
+        pdf = df.withColumn("s", score).toPandas().sort_values(["s", "id"])
+        assert got == sorted(pdf.id.iloc[:k].tolist())
