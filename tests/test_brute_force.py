@@ -62,16 +62,17 @@ def test_approx_distinct_hashtags_within_tolerance(spark):
 
 
 def test_describe_matches_pandas(spark):
-    d = scales()[0]
-    got = {r.summary: r for r in prices.describe_job(spark, d).collect()}
-    pdf = read_table(spark, d, "price_bars").toPandas()
-    for c in ["open", "high", "low", "close", "volume", "adj_close"]:
-        s = pdf[c].dropna().astype(float)
-        assert int(got["count"][c]) == len(s)
-        assert math.isclose(float(got["mean"][c]), s.mean(), rel_tol=1e-9)
-        assert math.isclose(float(got["stddev"][c]), s.std(ddof=1), rel_tol=1e-9)
-        assert float(got["min"][c]) == s.min() and float(got["max"][c]) == s.max()
-    assert got["min"]["ticker"] == pdf["ticker"].min() and got["mean"]["ticker"] is None
+    for d in scales():
+        got = {r.summary: r for r in prices.describe_job(spark, d).collect()}
+        pdf = read_table(spark, d, "price_bars").toPandas()
+        for c in ["open", "high", "low", "close", "volume", "adj_close"]:
+            s = pdf[c].dropna().astype(float)
+            assert int(got["count"][c]) == len(s)
+            assert math.isclose(float(got["mean"][c]), s.mean(), rel_tol=1e-9)
+            assert math.isclose(float(got["stddev"][c]), s.std(ddof=1), rel_tol=1e-9)
+            assert float(got["min"][c]) == s.min() and float(got["max"][c]) == s.max()
+        assert int(got["count"]["ticker"]) == pdf["ticker"].notna().sum()
+        assert got["min"]["ticker"] == pdf["ticker"].min() and got["mean"]["ticker"] is None
 
 
 def test_people_loaders_match_python_json(spark):
@@ -109,3 +110,17 @@ def test_loaded_price_files_equal_distinct_bars(spark, sf001, tmp_path):
     assert [f.dataType.simpleString() for f in loaded.schema.fields] == [
         "string", "date", "double", "double", "double", "double", "bigint", "double"]
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, bars.distinct().collect()), key=str)
+
+
+def test_derived_ages_and_records_match_python(spark):
+    for d in scales():
+        base = {r.line_no: r for r in people.load_people_json_schema_job(spark, d).collect()}
+        derived = {r.line_no: r for r in people.people_derived_columns_job(spark, d).collect()}
+        records = {r.line_no: json.loads(r.record) for r in people.row_to_record_job(spark, d).collect()}
+        assert set(derived) == set(base) == set(records)
+        for no, row in base.items():
+            a = row.age
+            want = (a, None if a is None else 2 * a, None if a is None else a + 1, None if a is None else a / 2)
+            got = derived[no]
+            assert (got.age_renamed, got.double_age, got.add_one_age, got.half_age) == want
+            assert records[no] == {"age": a, "name": row.name}
