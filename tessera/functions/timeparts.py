@@ -8,9 +8,13 @@ from tessera.functions.numbers import as_col
 
 
 def utc_wall_clock(c: Column | str) -> Column:
-    """The instant as a zone-free UTC date-time, so parts do not depend on the session zone."""
-    local = as_col(c).cast("timestamp_ntz")
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)
+    """The instant as a zone-free UTC date-time, so parts do not depend on the session zone.
+
+    Built from microseconds since the epoch added to a zone-free 1970-01-01,
+    which is exact in every session zone, daylight-saving changes included.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(as_col(c)), epoch)
 
 
 def calendar_parts(c: Column | str) -> dict[str, Column]:

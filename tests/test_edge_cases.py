@@ -187,3 +187,18 @@ def test_profile_quartiles_interpolate_and_handle_empty_columns(spark):
         assert math.isclose(getattr(got["a"], name), float(np.quantile(values, q)), rel_tol=1e-12)
     assert got["b"].n == 0 and got["b"].p50 is None and got["b"].mean is None
     assert got["c"].n == 1 and got["c"].p25 == got["c"].p75 == 5.0 and got["c"].std is None
+
+
+def test_calendar_parts_are_utc_in_any_session_zone(spark):
+    from tessera.functions.timeparts import calendar_parts, format_utc
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    # An instant inside the hour that repeats when New York leaves daylight saving.
+    instant = dt.datetime(2024, 11, 3, 5, 30, 15, 999999, tzinfo=dt.timezone.utc)
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([(instant,)], "t timestamp")
+        parts = df.select(*[c.alias(n) for n, c in calendar_parts("t").items()], format_utc("t").alias("s")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert (parts.year, parts.month, parts.day_of_month, parts.hour) == (2024, 11, 3, 5)
+    assert parts.day_of_year == 308 and parts.week_of_year == 44 and parts.s == "2024-11-03 05:30:15"

@@ -119,3 +119,17 @@ def test_exact_selection_matches_sorting_by_hash(spark):
         got = sorted(r.id for r in take_smallest(df, score, "id", k).collect())
         pdf = df.withColumn("s", score).toPandas().sort_values(["s", "id"])
         assert got == sorted(pdf.id.iloc[:k].tolist())
+
+
+def test_fake_dates_stay_in_range_whatever_the_session_zone(spark, sf001):
+    import datetime as dt
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        t = synthetic.generate_churn_accounts(spark, 400, seed=1)
+        lo, hi = t.agg(F.min(F.unix_seconds("onboard_date")), F.max(F.unix_seconds("onboard_date"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    start = dt.datetime(2006, 1, 1, 11, 42, 52, tzinfo=dt.timezone.utc).timestamp()
+    end = dt.datetime(2017, 1, 1, 11, 42, 52, tzinfo=dt.timezone.utc).timestamp()
+    assert start <= lo and hi < end
