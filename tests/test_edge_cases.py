@@ -202,3 +202,18 @@ def test_calendar_parts_are_utc_in_any_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert (parts.year, parts.month, parts.day_of_month, parts.hour) == (2024, 11, 3, 5)
     assert parts.day_of_year == 308 and parts.week_of_year == 44 and parts.s == "2024-11-03 05:30:15"
+
+
+def test_numeric_fill_takes_the_column_type(spark):
+    df = spark.createDataFrame([(1, None, None, "x"), (2, 5, float("nan"), None)], "id long, n int, d double, s string")
+    got = sales.fill_numbers(df, 2.7).orderBy("id").collect()
+    assert [(r.n, r.d, r.s) for r in got] == [(2, 2.7, "x"), (5, 2.7, None)]
+
+
+def test_class_balance_of_empty_table_has_null_share(spark):
+    from tessera.operators.features import class_balance
+    empty = spark.createDataFrame([], "spoiled int")
+    r = class_balance(empty, "spoiled").first()
+    assert (r.n_pos, r.n_neg, r.positive_share) == (0, 0, None)
+    other = spark.createDataFrame([(2,), (None,)], "spoiled int")
+    assert class_balance(other, "spoiled").first().positive_share is None
