@@ -25,13 +25,19 @@ def load_people(spark: SparkSession, lines: DataFrame, schema: StructType | None
     return parse_lines(lines, "line_no", "line", schema)
 
 
-def load_people_json_infer_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    people, _ = load_people(spark, read_table(spark, data_dir, "person_lines"))
+def load_people_json_infer_job(spark: SparkSession, data_dir: str, rejects_folder: str | None = None) -> DataFrame:
+    """People with an inferred schema; malformed lines are written to ``rejects_folder`` when given."""
+    people, rejects = load_people(spark, read_table(spark, data_dir, "person_lines"))
+    if rejects_folder:
+        rejects.write.mode("overwrite").parquet(rejects_folder)
     return people
 
 
-def load_people_json_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    people, _ = load_people(spark, read_table(spark, data_dir, "person_lines"), PEOPLE_SCHEMA)
+def load_people_json_schema_job(spark: SparkSession, data_dir: str, rejects_folder: str | None = None) -> DataFrame:
+    """People under the declared schema; malformed lines are written to ``rejects_folder`` when given."""
+    people, rejects = load_people(spark, read_table(spark, data_dir, "person_lines"), PEOPLE_SCHEMA)
+    if rejects_folder:
+        rejects.write.mode("overwrite").parquet(rejects_folder)
     return people
 
 
