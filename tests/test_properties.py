@@ -43,3 +43,38 @@ def test_pearson_matches_numpy_where_defined(spark, pairs):
         assert got is None or math.isclose(got, np.corrcoef(xs, ys)[0, 1], abs_tol=1e-6)
     else:
         assert math.isclose(got, np.corrcoef(xs, ys)[0, 1], rel_tol=1e-6, abs_tol=1e-9)
+
+
+close_values = st.one_of(st.none(), st.just(float("nan")), st.sampled_from([1.0, 2.0, 2.0, 3.5]),
+                         st.floats(-100, 100, allow_nan=False))
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["A", "B", "C"]), st.integers(1, 28), close_values), min_size=1, max_size=120),
+       st.integers(1, 6), st.booleans())
+def test_sort_positions_match_python_sort(spark, rows, parts, descending):
+    import datetime as dt
+
+    from tessera.plans import prices
+    data = [(t, dt.date(2012, 1, d), 1.0, 1.0, 1.0, c, 1, 1.0) for t, d, c in rows]
+    schema = ("ticker string, bar_date date, open double, high double, low double, close double, "
+              "volume bigint, adj_close double")
+    bars = spark.createDataFrame(data, schema).repartition(parts)
+    got = [(r.position, r.ticker, r.bar_date, r.close)
+           for r in prices.sorted_by_close(bars, descending).orderBy("position").collect()]
+
+    def close_key(c):
+        # Spark orders null lowest ascending and NaN above every number.
+        rank = 0 if c is None else (2 if math.isnan(c) else 1)
+        return (rank, 0.0 if rank != 1 else c)
+
+    def key(r):
+        ck = close_key(r[2])
+        if descending:
+            ck = (-ck[0], -ck[1])
+        return (ck, r[0], r[1])
+
+    want = sorted(((t, dt.date(2012, 1, d), c) for t, d, c in rows), key=key)
+    assert [g[0] for g in got] == list(range(1, len(rows) + 1))
+    for (_, t, d, c), (wt, wd, wc) in zip(got, want):
+        assert (t, d) == (wt, wd) and ((c is None and wc is None) or c == wc or (math.isnan(c) and math.isnan(wc)))
