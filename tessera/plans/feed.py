@@ -137,3 +137,53 @@ def date_format_text_job(spark: SparkSession, data_dir: str, pattern: str = "yyy
 DATE_FORMAT_TEXT_SQL = """
 SELECT DISTINCT post_id, strftime(timezone('UTC', created_at), '%Y-%m-%d %H:%M:%S') AS created_text FROM feed_posts
 """
+
+
+def windowed_tag_counts(messages: DataFrame, length: str = "20 seconds", slide: str = "10 seconds") -> DataFrame:
+    """Hashtag occurrences per sliding arrival-time window (a partial aggregate)."""
+    tags = messages.select(F.window("received_at", length, slide).alias("w"), F.explode(hashtags("text")).alias("tag"))
+    return tags.groupBy(F.col("w.start").alias("window_start"), "tag").count()
+
+
+def hashtag_trending(messages: DataFrame, n: int = 10, length: str = "20 seconds", slide_seconds: int = 10) -> DataFrame:
+    """Per window, the ``n`` tags whose count grew most against the window one slide earlier.
+
+    The earlier window is matched by an equi-join on (tag, window start), so the
+    work is one join of the count table with itself, never pairs of rows; a tag
+    absent from the earlier window counts as 0 there.  Ties go to the smaller tag.
+    """
+    from tessera.operators.ordering import top_rows_per_group
+
+    counts = windowed_tag_counts(messages, length, f"{slide_seconds} seconds")
+    earlier = counts.select(F.col("tag"), (F.col("window_start") + F.expr(f"INTERVAL {slide_seconds} SECONDS"))
+                            .alias("window_start"), F.col("count").alias("previous_count"))
+    joined = counts.join(earlier, ["window_start", "tag"], "left").withColumn(
+        "previous_count", F.coalesce(F.col("previous_count"), F.lit(0).cast("long")))
+    growth = joined.withColumn("growth", F.col("count") - F.col("previous_count"))
+    order = [F.col("growth").desc(), F.col("tag").asc()]
+    return top_rows_per_group(growth, ["window_start"], order, n).select(
+        "window_start", "rank", "tag", "count", "previous_count", "growth")
+
+
+def hashtag_trending_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return hashtag_trending(valid_messages(_feed(spark, data_dir), "received_at"), n)
+
+
+_WINDOW_TAG_COUNTS_SQL = f"""
+SELECT make_timestamp(((epoch_ms(received_at) // 10000 - k) * 10000) * 1000) AS window_start, lower(token) AS tag,
+       count(*) AS count
+FROM ({VALID_MESSAGES_SQL}) v, unnest(string_split(text, ' ')) AS u(token), (VALUES (0), (1)) AS s(k)
+WHERE starts_with(token, '#')
+GROUP BY 1, 2
+"""
+
+HASHTAG_TRENDING_SQL = f"""
+SELECT window_start, rank, tag, count, previous_count, growth FROM (
+  SELECT c.window_start, c.tag, c.count, coalesce(p.count, 0) AS previous_count,
+         c.count - coalesce(p.count, 0) AS growth,
+         CAST(row_number() OVER (PARTITION BY c.window_start
+                                 ORDER BY c.count - coalesce(p.count, 0) DESC, c.tag) AS INTEGER) AS rank
+  FROM ({_WINDOW_TAG_COUNTS_SQL}) c
+  LEFT JOIN ({_WINDOW_TAG_COUNTS_SQL}) p ON p.tag = c.tag AND p.window_start + INTERVAL 10 SECOND = c.window_start) t
+WHERE rank <= 10
+"""
