@@ -217,3 +217,17 @@ def test_class_balance_of_empty_table_has_null_share(spark):
     assert (r.n_pos, r.n_neg, r.positive_share) == (0, 0, None)
     other = spark.createDataFrame([(2,), (None,)], "spoiled int")
     assert class_balance(other, "spoiled").first().positive_share is None
+
+
+def test_author_reach_tolerates_odd_user_objects(spark):
+    # Payloads below are made up for the test.
+    rows = spark.createDataFrame([
+        (1, "a", '{"text": "x #t", "user": {"handle": "a", "followers": 10}}'),
+        (1, "a", '{"text": "x #t", "user": {"handle": "a", "followers": 10}}'),
+        (2, "a", '{"text": "y", "user": "not an object"}'),
+        (3, None, '{"text": "z #u #v", "user": {"followers": "many"}}'),
+        (4, "b", "{broken")], "post_id long, user_handle string, payload string")
+    got = {r.user_handle: r for r in feed.author_reach(rows).collect()}
+    assert (got["a"].n_messages, got["a"].n_tags, got["a"].followers_reached, got["a"].max_followers) == (2, 1, 10, 10)
+    assert (got[None].n_messages, got[None].n_tags, got[None].followers_reached) == (1, 2, None)
+    assert "b" not in got
