@@ -167,10 +167,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_
 
         def compare(batches: Iterator[pd.DataFrame], block=block) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                yield pd.DataFrame([(doc_id, item, size, covered, n, covered / size)
-                                    for doc_id, text in zip(batch["doc_id"].array, batch["text"])
-                                    for item, size, covered, n in block.value.leaks(text) if covered >= min_coverage * size],
-                                   columns=["doc_id", "item_id", "item_words", "covered_words", "n_tiles", "coverage"])
+                rows = [(doc_id, item, size, covered, n, covered / size) for doc_id, text in zip(batch["doc_id"].array, batch["text"])
+                        for item, size, covered, n in block.value.leaks(text) if covered >= min_coverage * size]
+                if rows:
+                    yield pd.DataFrame(rows, columns=["doc_id", "item_id", "item_words", "covered_words", "n_tiles", "coverage"])
 
         found = docs.select("doc_id", "text").mapInPandas(compare, schema)
         result = found if result is None else result.union(found)

@@ -181,8 +181,10 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([(at, kind, canonical(kind, spelling)) for at, text in zip(batch["at"], batch["text"]) if text
-                                for _, _, kind, spelling in entities(text)], columns=["at", "kind", "value"])
+            rows = [(at, kind, canonical(kind, spelling)) for at, text in zip(batch["at"], batch["text"]) if text
+                    for _, _, kind, spelling in entities(text)]
+            if rows:
+                yield pd.DataFrame(rows, columns=["at", "kind", "value"])
 
     key_of_text = F.xxhash64(docs["text"])
     seen = stored(docs.select(key_of_text.alias("at"), "text").mapInPandas(listed, "at long, kind string, value string").distinct(), "entities")

@@ -202,6 +202,8 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
                     rows.append((path, p.offset, p.length, p.problem, h.get("warc-type"), h.get("warc-record-id"), h.get("warc-target-uri"),
                                  h.get("warc-refers-to"), p.payload_bytes if ok else None, digest if ok else None,
                                  p.payload if ok and with_payload else None))
+                if not rows:
+                    continue
                 frame = pd.DataFrame(rows, columns=[c.split()[0] for c in RECORD_SCHEMA.split(", ")])
                 yield frame.astype({"payload_bytes": "Int64"})
 
