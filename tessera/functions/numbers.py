@@ -50,12 +50,17 @@ def pearson(a: Column | str, b: Column | str) -> Column:
     x, y = as_col(a), as_col(b)
     both = x.isNotNull() & y.isNotNull()
     xs, ys = F.when(both, x.cast("double")), F.when(both, y.cast("double"))
-    return F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys))
+    varied = (F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))  # rounding can leave a constant column a tiny deviation
+    return F.when(varied, F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys)))
+
+
+# Decimal numbers and the names of the special ones; a cast alone also takes suffixes (12d) and hexadecimal.
+NUMBER_TEXT = r"(?i)^\s*(?:[+-]?(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|nan|[+-]?inf(?:inity)?)\s*$"
 
 
 def text_to_double(c: Column | str) -> Column:
     """The number a text denotes ('12.7', '1.2E7', 'NaN'); null if it is not one."""
-    return as_col(c).try_cast("double")
+    return F.when(as_col(c).rlike(NUMBER_TEXT), as_col(c).try_cast("double"))
 
 
 def text_to_long(c: Column | str) -> Column:

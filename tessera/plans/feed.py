@@ -25,7 +25,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 VALID_MESSAGES_SQL = """
 SELECT DISTINCT post_id, created_at, received_at, user_handle, lang, json_extract_string(payload, '$.text') AS text
 FROM feed_posts
-WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND json_extract_string(payload, '$.text') IS NOT NULL
+WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND json_type(payload, '$.text') = 'VARCHAR'
 """
 
 
@@ -147,7 +147,7 @@ def windowed_tag_counts(messages: DataFrame, length: str = "20 seconds", slide:
 
 
 def hashtag_trending(messages: DataFrame, n: int = 10, length: str = "20 seconds", slide_seconds: int = 10) -> DataFrame:
-    """Per window, the ``n`` tags whose count grew most against the window one slide earlier.
+    """Per window, the ``n`` tags whose count grew most against the window one slide earlier; others are left out.
 
     The earlier window is matched by an equi-join on (tag, window start), so the
     work is one join of the count table with itself, never pairs of rows; a tag
@@ -162,7 +162,7 @@ def hashtag_trending(messages: DataFrame, n: int = 10, length: str = "20 seconds
         "previous_count", F.coalesce(F.col("previous_count"), F.lit(0).cast("long")))
     growth = joined.withColumn("growth", F.col("count") - F.col("previous_count"))
     order = [F.col("growth").desc(), F.col("tag").asc()]
-    return top_rows_per_group(growth, ["window_start"], order, n).select(
+    return top_rows_per_group(growth.where("growth > 0"), ["window_start"], order, n).select(
         "window_start", "rank", "tag", "count", "previous_count", "growth")
 
 
@@ -185,7 +185,8 @@ SELECT window_start, rank, tag, count, previous_count, growth FROM (
          CAST(row_number() OVER (PARTITION BY c.window_start
                                  ORDER BY c.count - coalesce(p.count, 0) DESC, c.tag) AS INTEGER) AS rank
   FROM ({_WINDOW_TAG_COUNTS_SQL}) c
-  LEFT JOIN ({_WINDOW_TAG_COUNTS_SQL}) p ON p.tag = c.tag AND p.window_start + INTERVAL 10 SECOND = c.window_start) t
+  LEFT JOIN ({_WINDOW_TAG_COUNTS_SQL}) p ON p.tag = c.tag AND p.window_start + INTERVAL 10 SECOND = c.window_start
+  WHERE c.count > coalesce(p.count, 0)) t
 WHERE rank <= 10
 """
 
@@ -204,7 +205,7 @@ def author_reach(feed: DataFrame) -> DataFrame:
     """
     parsed = parse_payloads(feed, "post_id", "user_handle", extra=AUTHOR_FIELDS).where(is_valid())
     followers = F.get_json_object(F.col("user"), "$.followers").try_cast("long")
-    messages = parsed.select("post_id", "user_handle", "text", followers.alias("followers")).dropDuplicates(["post_id"])
+    messages = parsed.select("post_id", "user_handle", "text", followers.alias("followers")).distinct()
     return messages.groupBy("user_handle").agg(
         F.count(F.lit(1)).alias("n_messages"), F.sum(F.size(hashtags("text"))).cast("long").alias("n_tags"),
         F.sum("followers").alias("followers_reached"), F.max("followers").alias("max_followers"))

@@ -58,6 +58,16 @@ def agg_spec_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate_by_spec(sales, SALES_SPEC, "company")
 
 
+def agg_spec_global_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same aggregates over the whole table, in one row."""
+    return aggregate_by_spec(read_table(spark, data_dir, "rep_sales").withColumn("amount", present("amount")), SALES_SPEC)
+
+
+AGG_SPEC_GLOBAL_SQL = """
+SELECT sum(a) AS "sum(amount)", count(sale_id) AS "count(sale_id)", max(person) AS "max(person)"
+FROM (SELECT *, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS a FROM rep_sales) s
+"""
+
 AGG_SPEC_SQL = """
 SELECT company, sum(a) AS "sum(amount)", count(sale_id) AS "count(sale_id)", max(person) AS "max(person)"
 FROM (SELECT *, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS a FROM rep_sales) s

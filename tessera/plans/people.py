@@ -26,23 +26,21 @@ def load_people(spark: SparkSession, lines: DataFrame, schema: StructType | None
 
 
 def load_people_json_infer_job(spark: SparkSession, data_dir: str, rejects_folder: str | None = None) -> DataFrame:
-    """People with an inferred schema; malformed lines are written to ``rejects_folder`` when given."""
+    """People with an inferred schema; malformed lines are written to ``rejects_folder``, by default a new shared folder."""
     people, rejects = load_people(spark, read_table(spark, data_dir, "person_lines"))
-    if rejects_folder:
-        rejects.write.mode("overwrite").parquet(rejects_folder)
+    rejects.write.parquet(rejects_folder or fresh_folder(spark, "people-rejects"))
     return people
 
 
 def load_people_json_schema_job(spark: SparkSession, data_dir: str, rejects_folder: str | None = None) -> DataFrame:
-    """People under the declared schema; malformed lines are written to ``rejects_folder`` when given."""
+    """People under the declared schema; malformed lines are written to ``rejects_folder``, by default a new shared folder."""
     people, rejects = load_people(spark, read_table(spark, data_dir, "person_lines"), PEOPLE_SCHEMA)
-    if rejects_folder:
-        rejects.write.mode("overwrite").parquet(rejects_folder)
+    rejects.write.parquet(rejects_folder or fresh_folder(spark, "people-rejects"))
     return people
 
 
 def _people(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_people_json_schema_job(spark, data_dir)
+    return load_people(spark, read_table(spark, data_dir, "person_lines"), PEOPLE_SCHEMA)[0]
 
 
 def people_aged(spark: SparkSession, people: DataFrame, age: int = 30, view: str = "people") -> DataFrame:

@@ -54,7 +54,8 @@ GROUP BY ticker, year(bar_date)
 def describe_prices(price_bars: DataFrame) -> DataFrame:
     """Spark's text profile (count, mean, stddev, min, max) of every column but the date."""
     cols = [c for c in BAR_COLUMNS if c != "bar_date"]
-    return price_bars.describe(*cols).select("summary", *cols)
+    text = F.when(~F.col("summary").isin("mean", "stddev"), F.col("ticker"))  # a symbol such as NAN would read as a number
+    return price_bars.describe(*cols).withColumn("ticker", text).select("summary", *cols)
 
 
 def describe_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +149,7 @@ def peak_high_day(bars: DataFrame) -> DataFrame:
 
 
 def peak_high_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return peak_high_day(_bars(spark, data_dir))
+    return peak_high_day(read_table(spark, data_dir, "price_bars"))  # copies do not change a maximum
 
 
 PEAK_HIGH_DAY_SQL = """
@@ -191,7 +192,7 @@ def yearly_max_high(bars: DataFrame) -> DataFrame:
 
 
 def yearly_max_high_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return yearly_max_high(_bars(spark, data_dir))
+    return yearly_max_high(read_table(spark, data_dir, "price_bars"))  # copies do not change a maximum
 
 
 YEARLY_MAX_HIGH_SQL = """
@@ -409,7 +410,7 @@ FROM (SELECT ticker, bar_date, close, lag(close) OVER (PARTITION BY ticker ORDER
 
 
 def monthly_close_trend(bars: DataFrame) -> DataFrame:
-    """Mean close per ticker and calendar month, with the change from the month before.
+    """Mean close per ticker and calendar month, with the change from the calendar month before.
 
     Months are aggregated first (partial aggregation), so the window runs over
     one row per ticker and month.
@@ -419,7 +420,8 @@ def monthly_close_trend(bars: DataFrame) -> DataFrame:
     monthly = bars.groupBy("ticker", F.year("bar_date").alias("year"), F.month("bar_date").alias("month")).agg(
         F.avg("close").alias("mean_close"))
     w = Window.partitionBy("ticker").orderBy("year", "month")
-    prev = F.lag("mean_close").over(w)
+    number = F.col("year") * 12 + F.col("month")
+    prev = F.when(F.lag(number).over(w) == number - 1, F.lag("mean_close").over(w))
     return monthly.withColumn("change", F.col("mean_close") - prev).withColumn(
         "change_pct", ratio(F.col("mean_close") - prev, prev) * 100.0)
 
@@ -431,8 +433,9 @@ def monthly_close_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
 MONTHLY_CLOSE_TREND_SQL = """
 SELECT ticker, year, month, mean_close, mean_close - prev AS change,
        CASE WHEN prev = 0 THEN NULL ELSE (mean_close - prev) / prev * 100.0 END AS change_pct
-FROM (SELECT *, lag(mean_close) OVER (PARTITION BY ticker ORDER BY year, month) AS prev FROM (
+FROM (SELECT *, CASE WHEN lag(year * 12 + month) OVER w = year * 12 + month - 1 THEN lag(mean_close) OVER w END AS prev FROM (
         SELECT ticker, CAST(year(bar_date) AS INTEGER) AS year, CAST(month(bar_date) AS INTEGER) AS month,
                avg(close) AS mean_close
-        FROM (SELECT DISTINCT * FROM price_bars) b GROUP BY ALL) m) t
+        FROM (SELECT DISTINCT * FROM price_bars) b GROUP BY ALL) m
+      WINDOW w AS (PARTITION BY ticker ORDER BY year, month)) t
 """

@@ -6,7 +6,7 @@ its declared type) are set aside with their key instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 CORRUPT = "_corrupt_record"
@@ -16,6 +16,17 @@ def with_corrupt_field(schema: StructType) -> StructType:
     return StructType([f for f in schema.fields if f.name != CORRUPT] + [StructField(CORRUPT, StringType())])
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object: no other value, no second one, nothing after it.
+
+    Wrapped in brackets, a good text is an array with one element; a lone
+    parse would stop at the end of the first object.
+    """
+    elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    first, second = (F.try_variant_get(elements, f"$[{i}]", "variant") for i in (0, 1))
+    return F.coalesce(F.schema_of_variant(first).startswith("OBJECT") & second.isNull(), F.lit(False))
+
+
 def parse_lines(lines: DataFrame, key: str, text: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """Parse each text as one JSON object under ``schema``.
 
@@ -25,7 +36,7 @@ def parse_lines(lines: DataFrame, key: str, text: str, schema: StructType) -> tu
     full = with_corrupt_field(schema)
     parsed = lines.select(key, text, F.from_json(F.col(text), full, {"mode": "PERMISSIVE",
                                                                      "columnNameOfCorruptRecord": CORRUPT}).alias("j"))
-    bad = F.col("j").isNull() | F.col(f"j.{CORRUPT}").isNotNull()
+    bad = ~is_one_object(F.col(text)) | F.col("j").isNull() | F.col(f"j.{CORRUPT}").isNotNull()
     records = parsed.where(~bad).select(key, *[F.col(f"j.{f.name}").alias(f.name) for f in schema.fields])
     rejects = parsed.where(bad).select(key, F.col(text).alias("raw"))
     return records, rejects
