@@ -10,6 +10,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -59,8 +60,9 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
         gender = next((g for g in "fm" if (m["title"] or "") in TITLES[g] or (m["given"] or "") in GIVEN_NAMES[g]), "")
         part = "rest" if m["title"] else "given"
         names = [(m.start(part) + n.start(), n[0]) for n in re.finditer(r"\S+", m[0][m.start(part) - m.start():])]
-        if any(not n[0].isupper() for _, n in names):
-            continue
+        names = list(takewhile(lambda name: name[1][0].isupper(), names))
+        if m["given"] and len(names) < 2:
+            continue  # a given name alone is not enough to go by
         found += [(at, at + len(n), f"given-{gender}" if k < len(names) - 1 else "surname", n) for k, (at, n) in enumerate(names)]
     found.sort(key=lambda e: (e[0], -e[1]))
     kept, end = [], 0
