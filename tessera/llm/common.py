@@ -8,13 +8,12 @@ from tessera.session import fresh_folder
 
 # Words are runs of anything but the six ASCII white-space characters.  In Python, ``bytes.split()``
 # splits on exactly these and ``bytes.lower()`` lower-cases exactly A-Z.
-WHITE_SPACE = " \t\n\x0b\f\r"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+WORD_GAP = "[ \\t-\\r]+"
 
 
 def words(text: Column) -> Column:
     """The words of a text as an array; a null text has none."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), "[ \\t-\\r]+"), lambda w: w != "")
+    return F.filter(F.split(F.coalesce(text, F.lit("")), WORD_GAP), lambda w: w != "")
 
 
 def word_count(text: Column) -> Column:
