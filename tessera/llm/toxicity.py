@@ -119,7 +119,8 @@ def train_chain(docs: DataFrame, labels: DataFrame, terms: Mapping[str, Sequence
     A labelled-toxic document belongs to a category if it holds one of its
     terms.  At most ``max_labelled`` labelled documents are used, chosen by a hash
     of their ids, with the ``features`` words that tell toxic ones apart best.
-    Labels that are null, or whose document is missing, are left out.
+    Labels that are null, or whose document is missing, are left out; of
+    documents that share an id, one is used.
     """
     chosen = (labels.where(F.col(LABEL).isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(F.col(LABEL).cast("int")).alias("y"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
@@ -128,9 +129,11 @@ def train_chain(docs: DataFrame, labels: DataFrame, terms: Mapping[str, Sequence
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "y": batch["y"],
-                                "words": [list(word_features(t)) for t in batch["text"]]})
+                                "words": [sorted(word_features(t)) for t in batch["text"]]})
 
-    held = stored(sample.mapInPandas(listed, "doc_id long, y int, words array<string>"), "labelled-words")
+    # One text for each id: the rows that come to the driver stay within the bound however often an id repeats.
+    held = stored(sample.mapInPandas(listed, "doc_id long, y int, words array<string>")
+                  .groupBy("doc_id", "y").agg(F.min("words").alias("words")), "labelled-words")
     total, positive = held.agg(F.count("*"), F.coalesce(F.sum("y"), F.lit(0))).first()
     counts = held.select("y", F.explode("words").alias("word")).groupBy("word").agg(F.sum("y").alias("p"), F.count("*").alias("n"))
     odds = F.log((F.col("p") + 0.5) / (positive + 1)) - F.log((F.col("n") - F.col("p") + 0.5) / (total - positive + 1))

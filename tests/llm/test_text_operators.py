@@ -109,6 +109,8 @@ def test_toxicity_on_held_out_rows(spark):
     held_out = [(got[i].rejected, bool(y)) for i, _, y in rows if i % 4 == 2]
     assert sum(a == b for a, b in held_out) / len(held_out) > 0.97
     assert not got[None].rejected and not got[9000].rejected
+    repeated = toxicity.train_chain(docs.union(docs.where("doc_id = 1").crossJoin(docs.sparkSession.range(50)).drop("id")), labels)
+    assert repeated.vocabulary == chain.vocabulary and repeated.threshold == chain.threshold
     untrained = toxicity.train_chain(docs, labels.limit(0))
     assert toxicity.toxicity(docs, untrained).where("verdict.rejected").count() == 0
 
