@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -16,8 +17,9 @@ TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']
 ATTRIBUTE = re.compile(r"([\w-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
 # Elements whose content is not markup, or that never hold article text.
 RAW = {"script", "style", "textarea", "title", "xmp", "noembed", "noframes"}
-DROPPED = {"head", "nav", "header", "footer", "aside", "form", "noscript", "template", "iframe", "object", "svg", "canvas", "button", "select",
-           "menu", "dialog", "audio", "video"}
+DROPPED = {"head", "nav", "header", "footer", "aside", "form", "menu", "dialog"}
+# The same inside a line of text, which goes on after them.
+DROPPED_INLINE = {"noscript", "template", "iframe", "object", "svg", "canvas", "button", "select", "audio", "video"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 BLOCKS = {"html", "body", "main", "article", "section", "div", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd",
           "blockquote", "pre", "figure", "figcaption", "address", "details", "summary", "fieldset", "center", "hgroup", "search",
@@ -67,12 +69,30 @@ def _surrounds(tag: str, attributes: str) -> bool:
             or "display:none" in values.get("style", "").replace(" ", "").lower())
 
 
+@dataclass
+class Skipped:
+    """An element inside a line that is left out, with what is open inside it."""
+    tag: str
+    inside: Counter[str] = field(default_factory=Counter)
+
+    def goes_on(self, closing: str, tag: str, around: Element) -> bool:
+        """Whether it is still open after a tag; one that was never closed ends with the block ``around`` it."""
+        if not closing:
+            self.inside[tag] += 1
+            return True
+        if self.inside[tag]:
+            self.inside[tag] -= 1
+            return True
+        return tag != self.tag and tag != around.tag and all(e.tag != tag for e in around.ancestors())
+
+
 def parse(html: str) -> tuple[Element, list[tuple[Element, str, int]]]:
     """The tree of block elements, and ``(element, text, characters in links)`` for each block of text in page order."""
     root = at = Element("", None, False)
     blocks: list[tuple[Element, str, int]] = []
     parts: list[str] = []
     link, link_chars, place = 0, 0, 0
+    skipped: Skipped | None = None
 
     def end_block() -> None:
         nonlocal link_chars
@@ -84,7 +104,7 @@ def parse(html: str) -> tuple[Element, list[tuple[Element, str, int]]]:
 
     def add(piece: str) -> None:
         nonlocal link_chars
-        if piece and not at.dropped:
+        if piece and not at.dropped and not skipped:
             piece = unescape(piece) if "&" in piece else piece
             parts.append(piece)
             if link:
@@ -107,6 +127,16 @@ def parse(html: str) -> tuple[Element, list[tuple[Element, str, int]]]:
             if not closing:
                 end = re.compile(rf"</{re.escape(tag)}[\s/>]", re.I).search(html, place)
                 place = end.start() if end else len(html)
+            continue
+        if skipped:
+            if skipped.goes_on(closing, tag, at):
+                continue
+            ended, skipped = skipped, None
+            if tag == ended.tag:
+                continue
+        if tag in DROPPED_INLINE:
+            if not closing and not attributes.endswith("/"):
+                skipped = Skipped(tag)
         elif tag == "a":
             link = 0 if closing else 1
         elif tag == "br":

@@ -52,7 +52,10 @@ def test_damaged_files_lose_only_the_damaged_records(spark, tmp_path):
     ("<body><nav><a href=x>Home</a></nav><article><h1>Title</h1><p>One,  two\n three.<p><b>Bold</b> end</article><footer>(c)</footer>", "Title\nOne, two three.\nBold end"),
     ("<div class='cookie-notice'>We, use, cookies, a, lot</div><div id=main><p>First long paragraph, with commas, here.</p><div class=ad>Buy</div>"
      "<ul><li>x<li>y</ul><form>name<input></form></div><div class=comments><p>Great, really, great, post, yes</p></div><script>if (a<b) {'</p>'}</script>",
-     "First long paragraph, with commas, here.\nx\ny")])
+     "First long paragraph, with commas, here.\nx\ny"),
+    ("<article><p>One <svg><title>icon</title><path d=x></svg>line <button>Share <b>now</b></button>stays <svg/>whole.</p><p>Next</p></article>", "One line stays whole.\nNext"),
+    ("<article><p>Before <button>never closed <p>inside</p></article><p>After</p>", "Before\nAfter"),
+    ("<article><p>a <noscript><div>no script</div></noscript>b</noscript> c</p></article>", "a b c")])
 def test_main_text(html, text):
     assert main_text(html) == text
 
