@@ -26,8 +26,9 @@ GIVEN_NAMES = {"f": ("Maria", "Julia", "Sophie", "Hannah", "Laura", "Katharina",
 SCRIPTS = {"latin": (("ba", "de", "fi", "go", "ka", "le", "mi", "no", "ra", "se", "ti", "vo", "lu", "za", "pe", "ri"), {"f": "a", "m": "n", "": "ck"}),
            "cyrillic": (("ба", "де", "фи", "го", "ка", "ле", "ми", "но", "ра", "се", "ти", "во", "лу", "за", "пе", "ри"), {"f": "я", "m": "н", "": "ко"})}
 
-_name = r"[^\W\d_][\w'’-]+"
+_name = r"[^\W\d_](?:\w|-(?=\w)|['’](?=\w)(?!s(?!\w)))+"  # without a possessive ending
 _any = lambda table: "|".join(sorted({re.escape(x) for names in table.values() for x in names}, key=len, reverse=True))
+NAME = re.compile(rf"(?<!\w){_name}")
 PERSON = re.compile(rf"(?<!\w)(?:(?P<title>{_any(TITLES)})\.?[ ](?P<rest>{_name}(?:[ ]{_name})?)|(?P<given>{_any(GIVEN_NAMES)})[ ](?P<last>{_name}))")
 EMAIL = re.compile(r"[\w.+%-]*\w@\w[\w-]*(?:\.[\w-]*\w)+")
 # Quick looks that spare most texts the slower patterns.
@@ -45,10 +46,11 @@ NUMBER = re.compile(
 def entities(text: str) -> list[tuple[int, int, str, str]]:
     """``(start, end, kind, spelling)`` of each entity, in text order and without overlaps.
 
-    A person's name gives one entity for each of its parts, so that a full name
-    and a later surname alone stay connected.
+    A person's name gives one entity for each of its parts, and each part is
+    found wherever the text has it with a capital, so that a full name and a
+    later surname alone stay connected.
     """
-    found = []
+    found, people = [], {}
     if "@" in text:
         found += [(*m.span(), "email", m[0]) for m in EMAIL.finditer(text)]
     if DIGIT.search(text):
@@ -63,7 +65,14 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
         names = list(takewhile(lambda name: name[1][0].isupper(), names))
         if m["given"] and len(names) < 2:
             continue  # a given name alone is not enough to go by
-        found += [(at, at + len(n), f"given-{gender}" if k < len(names) - 1 else "surname", n) for k, (at, n) in enumerate(names)]
+        for k, (at, n) in enumerate(names):
+            kind = f"given-{gender}" if k < len(names) - 1 else "surname"
+            found.append((at, at + len(n), kind, n))
+            people.setdefault(n.lower(), kind)
+    if people:
+        named = {start for start, *_ in found}
+        found += [(*m.span(), people[m[0].lower()], m[0]) for m in NAME.finditer(text)
+                  if m.start() not in named and m[0][0].isupper() and m[0].lower() in people]
     found.sort(key=lambda e: (e[0], -e[1]))
     kept, end = [], 0
     for e in found:

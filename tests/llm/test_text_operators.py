@@ -89,6 +89,14 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert surrogates.with_surrogates(docs, "key").where("doc_id = 1").first().text == new
 
 
+def test_names_stay_connected_within_a_text():
+    # Invented people.
+    text = "Maria O'Brien-Lopez met Mr Stone. O'Brien-Lopez's friend Stone left; MARIA stayed by a stone. Stonehenge"
+    assert [(kind, spelling) for _, _, kind, spelling in surrogates.entities(text)] == [
+        ("given-f", "Maria"), ("surname", "O'Brien-Lopez"), ("surname", "Stone"), ("surname", "O'Brien-Lopez"), ("surname", "Stone"), ("given-f", "MARIA")]
+    assert surrogates.entities("Stone and Maria are not known here") == []
+
+
 def test_many_surrogates_stay_distinct(spark):
     docs = spark.createDataFrame([(i, f"Mr {''.join(chr(97 + i // 26 ** k % 26) for k in range(3)).capitalize()}son") for i in range(3000)], "doc_id long, text string")
     assert surrogates.with_surrogates(docs, "k").select("text").distinct().count() == 3000
