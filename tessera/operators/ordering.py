@@ -36,6 +36,21 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
             .drop("_part", "_row", "_offset", "_n"))
 
 
+def with_running_total(df: DataFrame, order: Sequence[Column], amount: str, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over all rows up to and including each one; no two rows may tie in ``order``.
+
+    As in :func:`with_position`, rows are range-partitioned and checkpointed
+    once; each partition adds up its own rows on top of those before it.
+    """
+    shared_root(df.sparkSession)
+    parted = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    sums = parted.groupBy("_part").agg(F.sum(amount).alias("_sum"))
+    before = sums.select("_part", (F.sum("_sum").over(Window.orderBy("_part")) - F.col("_sum")).alias("_before"))
+    own = F.sum(amount).over(Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (parted.withColumn(name, own).join(F.broadcast(before), "_part")
+            .withColumn(name, F.col("_before") + F.col(name)).drop("_part", "_before"))
+
+
 def top_rows(df: DataFrame, order: Sequence[Column], n: int, name: str = "rank") -> DataFrame:
     """The first ``n`` rows of an order, numbered 1..n (a bounded take-ordered)."""
     limited = df.orderBy(*order).limit(n)

@@ -1,4 +1,4 @@
-"""Column profiles: constant-size aggregates plus exact quantiles from a distributed sort."""
+"""Column profiles: constant-size aggregates plus exact quantiles from counted values."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
-from tessera.operators.ordering import with_position
+from tessera.operators.ordering import with_running_total
 
 PROFILE_STATS = ("n", "mean", "std", "min", "p25", "p50", "p75", "max")
 QUARTILES = (0.25, 0.5, 0.75)
@@ -16,26 +16,21 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     """``(column, p, value)``: linearly interpolated quantiles of each column's non-null values.
 
     With sorted values v_0..v_{n-1}, quantile p lies at h = p * (n - 1) between
-    v_floor(h) and v_ceil(h).  The (column, value) pairs are sorted once across
-    tasks and numbered; only the two neighbours of each wanted position are
-    then picked out through a broadcast of the wanted positions (two per
-    column and quantile), so no task ever holds a whole column.
+    v_floor(h) and v_ceil(h).  Equal values are counted first, so only distinct
+    ones are sorted.  Each covers a span of positions; a broadcast of the wanted
+    positions (two per column and quantile) picks out the values that hold them.
     """
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])).alias("r"))
-    values = pairs.select("r.*").where(F.col("value").isNotNull())
-    ranked = with_position(values, [F.col("column"), F.col("value")], "pos")
-    spans = ranked.groupBy("column").agg(F.min("pos").alias("start"), F.count(F.lit(1)).alias("n"))
-    wanted = spans.select("column", "start", "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
+    counted = pairs.select("r.*").where(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    spans = with_running_total(counted, [F.col("column"), F.col("value")], "n", "until")
+    totals = spans.groupBy("column").agg(F.min(F.col("until") - F.col("n")).alias("start"), F.sum("n").alias("n"))
+    wanted = totals.select("column", "start", "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
     h = F.col("p") * (F.col("n") - 1)
-    wanted = wanted.select("column", "p", (h - F.floor(h)).alias("frac"),
-                           (F.col("start") + F.floor(h)).cast("long").alias("lo_pos"),
-                           (F.col("start") + F.ceil(h)).cast("long").alias("hi_pos"))
-    ends = wanted.select("column", "p", "frac", F.explode(F.array(
-        F.struct(F.lit("lo").alias("end"), F.col("lo_pos").alias("pos")),
-        F.struct(F.lit("hi").alias("end"), F.col("hi_pos").alias("pos")))).alias("e")).select(
-        "column", "p", "frac", "e.end", "e.pos")
-    picked = ranked.select("pos", "value").join(F.broadcast(ends), "pos")
+    ends = wanted.select("p", (h - F.floor(h)).alias("frac"), F.explode(F.array(
+        F.struct(F.lit("lo").alias("end"), (F.col("start") + F.floor(h)).alias("at")),
+        F.struct(F.lit("hi").alias("end"), (F.col("start") + F.ceil(h)).alias("at")))).alias("e")).select("p", "frac", "e.*")
+    picked = spans.join(F.broadcast(ends), (F.col("at") >= F.col("until") - F.col("n")) & (F.col("at") < F.col("until")))
     lo = F.max(F.when(F.col("end") == "lo", F.col("value")))
     hi = F.max(F.when(F.col("end") == "hi", F.col("value")))
     return picked.groupBy("column", "p").agg(lo.alias("lo"), hi.alias("hi"), F.first("frac").alias("frac")).select(

@@ -189,6 +189,15 @@ def test_profile_quartiles_interpolate_and_handle_empty_columns(spark):
     assert got["c"].n == 1 and got["c"].p25 == got["c"].p75 == 5.0 and got["c"].std is None
 
 
+def test_running_totals_cross_partitions(spark):
+    from itertools import accumulate
+    from tessera.operators.ordering import with_running_total
+    rows = [(i, i * i % 11) for i in range(500)]
+    df = spark.createDataFrame(rows, "k long, n long").repartition(7)
+    got = sorted((r.k, r.total) for r in with_running_total(df, [df.k], "n", "total").collect())
+    assert got == list(zip(range(500), accumulate(n for _, n in rows)))
+
+
 def test_calendar_parts_are_utc_in_any_session_zone(spark):
     from tessera.functions.timeparts import calendar_parts, format_utc
     previous = spark.conf.get("spark.sql.session.timeZone")
