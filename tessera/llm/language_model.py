@@ -1,9 +1,11 @@
 """Scoring texts by a log-bilinear language model over word classes.
 
 The most frequent words are classes of their own; all others share classes by
-their endings.  A word's probability is that of its class after the class before
-it, times its share of the class.  The model learns from pair counts over every
-training document, so its cost does not depend on their number.
+their endings.  A word's probability is that of its class after the word before
+it, times its share of the class after that word's class.  Every word seen often
+enough has vectors of its own for both, learned from its pair counts over all
+training documents, so the model grows with the vocabulary.  The classes' vectors
+are learned first; each word's are then fit to them by itself, in parallel.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tessera.llm.common import stored
@@ -22,6 +25,9 @@ from tessera.sources.tables import read_table
 HEAD_WORDS = 768
 ENDINGS = 256
 KNOWN_WORDS = 50_000
+OWN_COUNT = 100  # a word seen this often has vectors of its own
+DIMENSIONS, NOISE = 24, 10
+PRIOR = 2.0
 FOLDS, HELD_OUT_FOLD = 7, 2
 END = b""  # the token after a text's last word, and the context of its first
 _FLUSH = 500_000
@@ -68,27 +74,58 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(count, "word string, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
-def pair_counts(docs: DataFrame, classes: Classes) -> np.ndarray:
-    """How often each class follows each other, over all texts: a square matrix of a fixed size."""
-    size = classes.size
+def neighbours(docs: DataFrame, classes: Classes, wanted: set[bytes] | None) -> DataFrame:
+    """``word, other, n``: how often each word stands before each class, and, from ``classes.size`` on, after it.
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(size * size, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                ids = np.fromiter(map(classes.__getitem__, [END, *tokens(text)]), np.int64)
-                np.add.at(total, ids[:-1] * size + ids[1:], 1)
-        pair = np.nonzero(total)[0]
-        yield pd.DataFrame({"pair": pair, "n": total[pair]})
+    The end token stands before a text's first word.  Rows named by a space and a
+    number are for whole classes and have only what comes after.  Of the words in
+    classes of several only the ``wanted`` ones are counted, or all if that is null.
+    A word has a row for each task that met it.
+    """
+    size, heads = classes.size, classes.heads
 
-    table = docs.select("text").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(size * size, np.int64)
+        names: dict[bytes, int] = {}
+        keys: list[np.ndarray] = []
+        held = 0
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                found = tokens(text)
+                ids = np.fromiter(map(classes.__getitem__, found), np.int64, len(found))
+                after = np.roll(ids, -1)
+                np.add.at(pairs, ids * size + after, 1)
+                own = [i for i in np.flatnonzero(ids >= heads).tolist() if wanted is None or found[i] in wanted]
+                at = np.array([names.setdefault(found[i], len(names)) for i in own], np.int64) * (2 * size)
+                keys += [at + after[own], at + size + np.roll(ids, 1)[own]] if own else []
+                held += 2 * len(own)
+                if held > 8 * _FLUSH:
+                    yield table([w.decode() for w in names], *np.unique(np.concatenate(keys), return_counts=True), 2 * size)
+                    names, keys, held = {}, [], 0
+        if keys:
+            yield table([w.decode() for w in names], *np.unique(np.concatenate(keys), return_counts=True), 2 * size)
+        seen = np.flatnonzero(pairs)
+        yield table([f" {i}" for i in range(size)], seen, pairs[seen], size)
+
+    def table(names: list[str], keys: np.ndarray, n: np.ndarray, width: int) -> pa.RecordBatch:
+        starts = pa.array(np.searchsorted(keys, np.arange(len(names) + 1) * width), pa.int32())
+        lists = [pa.ListArray.from_arrays(starts, pa.array(x, pa.int32())) for x in (keys % width, n)]
+        return pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *lists], ["word", "other", "n"])
+
+    return docs.select("text").mapInArrow(count, "word string, other array<int>, n array<int>")
+
+
+def pair_counts(near: DataFrame, size: int) -> np.ndarray:
+    """How often each class follows each other, from the rows of whole classes."""
+    table = (near.where(F.col("word").startswith(" ")).select(F.trim("word").cast("int").alias("class"), F.explode(F.arrays_zip("other", "n")).alias("x"))
+             .groupBy((F.col("class") * size + F.col("x.other")).alias("pair")).agg(F.sum("x.n").alias("n")).toArrow())
     pairs = np.zeros(size * size)
     pairs[table["pair"].to_numpy()] = table["n"].to_numpy()
     return pairs.reshape(size, size)
 
 
-def train(pairs: np.ndarray, dimensions: int = 24, noise: int = 10, steps: int = 150, rate: float = 0.05) -> np.ndarray:
-    """Fit ``score(w | h) = r_h . q_w + b_w`` by noise-contrastive estimation; return normalised log10 probabilities.
+def train_classes(pairs: np.ndarray, dimensions: int = DIMENSIONS, noise: int = NOISE, steps: int = 150, rate: float = 0.05) -> list[np.ndarray]:
+    """Fit ``score(w | h) = r_h . q_w + b_w`` for classes by noise-contrastive estimation; return all r, q and b.
 
     Every observed pair is told apart from ``noise`` draws of the words' own
     frequencies.  Both sides are weighed by their expected counts, so a step is
@@ -112,9 +149,94 @@ def train(pairs: np.ndarray, dimensions: int = 24, noise: int = 10, steps: int =
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
             p += rate * (1 - t / (steps + 1)) * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.99 ** t)) + 1e-9)
-    scores = (params[0] @ params[1].T + params[2]).astype(np.float64)
-    scores -= scores.max(1, keepdims=True)
-    return ((scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.log(10)).astype(np.float32)
+    return params
+
+
+def log_total(scores: np.ndarray) -> np.ndarray:
+    """The logarithm of each row's summed exponentials."""
+    most = scores.max(1, keepdims=True)
+    return most + np.log(np.exp(scores - most).sum(1, keepdims=True))
+
+
+def normalised(contexts: np.ndarray, outputs: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Log10 probabilities of each class after each other."""
+    scores = (contexts @ outputs.T + bias).astype(np.float64)
+    return ((scores - log_total(scores)) / np.log(10)).astype(np.float32)
+
+
+def train(pairs: np.ndarray) -> np.ndarray:
+    """Normalised log10 probabilities of each class after each other, learned from their pair counts."""
+    return normalised(*train_classes(pairs))
+
+
+def fit(start: np.ndarray, others: np.ndarray, bias: np.ndarray | float, seen: np.ndarray, drawn: np.ndarray, shift: np.ndarray | float,
+        steps: int = 30, rate: float = 0.2) -> np.ndarray:
+    """Vectors of words, each by itself, against the fixed vectors of classes; few counts leave a word near its start."""
+    words, first, second = start.copy(), np.zeros_like(start), np.zeros_like(start)
+    for t in range(1, steps + 1):
+        real = 1 / (1 + np.exp(np.clip(shift - words @ others.T - bias, -30, 30)))
+        g = (seen - (seen + drawn) * real) @ others - PRIOR * (words - start)
+        first += 0.1 * (g - first)
+        second += 0.01 * (g * g - second)
+        words += rate * (1 - t / (steps + 1)) * (first / (1 - 0.9 ** t)) / (np.sqrt(second / (1 - 0.99 ** t)) + 1e-9)
+    return words
+
+
+def own_vectors(near: DataFrame, classes: Classes, pairs: np.ndarray, params: list[np.ndarray]) -> DataFrame:
+    """``word, class, c, vectors`` of each word in ``near``: its vector as a context, the logarithm that normalises it, and its vector as an output."""
+    size = classes.size
+    contexts, outputs, bias = params
+    common = ((pairs.sum(0) + 0.5) / (pairs.sum() + 0.5 * size)).astype(np.float32)
+    after = (pairs / np.maximum(pairs.sum(0), 1)).T.astype(np.float32)  # by class, the share of its words that follow each class
+    given = near.sparkSession.sparkContext.broadcast((classes, contexts, outputs, bias, common, after))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, contexts, outputs, bias, common, after = given.value
+        for whole in batches:
+            for begin in range(0, len(whole), 1000):
+                batch = whole.slice(begin, 1000)
+                ids = np.array([classes[w.encode()] for w in batch["word"].to_pylist()])
+                row = np.repeat(np.arange(len(batch)), batch["other"].value_lengths().to_numpy())
+                counts = np.bincount(row * 2 * size + batch["other"].flatten().to_numpy(), batch["n"].flatten().to_numpy(), len(batch) * 2 * size)
+                counts = counts.reshape(len(batch), 2 * size).astype(np.float32)
+                n = counts[:, :size].sum(1, keepdims=True)
+                context = fit(contexts[ids], outputs, bias, counts[:, :size], NOISE * n * common, np.log(NOISE * common))
+                output = fit(np.zeros_like(context), contexts, 0, counts[:, size:], NOISE * n * after[ids], np.float32(np.log(NOISE)))
+                vectors = np.hstack([context, log_total(context @ outputs.T + bias), output]).astype(np.float32)
+                starts = pa.array(np.arange(len(batch) + 1) * vectors.shape[1], pa.int32())
+                yield pa.RecordBatch.from_arrays([batch["word"], pa.array(ids, pa.int32()), pa.array(n[:, 0], pa.float64()).cast(pa.int64()),
+                                                  pa.ListArray.from_arrays(starts, pa.array(vectors.ravel()))], ["word", "class", "c", "vectors"])
+
+    merged = near.where(~F.col("word").startswith(" ")).groupBy("word").agg(F.flatten(F.collect_list("other")).alias("other"), F.flatten(F.collect_list("n")).alias("n"))
+    return merged.mapInArrow(learn, "word string, class int, c long, vectors array<float>")
+
+
+def class_totals(own: DataFrame, mass: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """What the weights of each class's words add up to after each class: their counts, changed by the words' own vectors."""
+    size = len(mass)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            output = batch["vectors"].flatten().to_numpy().reshape(len(batch), -1)[:, DIMENSIONS + 1:]
+            for i in range(0, len(batch), 1000):
+                part = slice(i, i + 1000)
+                np.add.at(total, batch["class"].to_numpy()[part], np.expm1(output[part] @ contexts.T) * (batch["c"].to_numpy()[part, None] + 1.0))
+        cell = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total.ravel()[cell])], ["cell", "x"])
+
+    table = own.select("class", "c", "vectors").mapInArrow(add, "cell long, x double").groupBy("cell").agg(F.sum("x").alias("x")).toArrow()
+    totals = np.repeat(mass[:, None], size, 1)
+    totals.ravel()[table["cell"].to_numpy()] += table["x"].to_numpy()
+    return totals.T
+
+
+def gains(vectors: np.ndarray, ids: np.ndarray, before: np.ndarray, after: np.ndarray, params: list[np.ndarray], chances: np.ndarray) -> np.ndarray:
+    """What words' own vectors change in log10 probability: of the word after ``before``, and of ``after`` following it."""
+    contexts, outputs, bias = params
+    context, total, output = vectors[:, :DIMENSIONS], vectors[:, DIMENSIONS], vectors[:, DIMENSIONS + 1:]
+    own = np.einsum("ij,ij->i", context, outputs[after]) + bias[after] - total + np.einsum("ij,ij->i", output, contexts[before])
+    return own / np.log(10) - chances[ids, after]
 
 
 def scored(docs: DataFrame) -> DataFrame:
@@ -142,37 +264,69 @@ def scored(docs: DataFrame) -> DataFrame:
     mass = np.ones(classes.size)  # one for the unseen words of a class
     for r in counts.mapInPandas(weigh, "class int, mass double").groupBy("class").agg(F.sum("mass").alias("mass")).collect():
         mass[r["class"]] += r["mass"]
-    pairs = pair_counts(training, classes)
-    chances = train(pairs) if total else np.full(pairs.shape, -np.log10(len(pairs)), np.float32)
-    share = np.log10(mass)
-    share[:classes.heads] = 0
-    model = spark.sparkContext.broadcast((classes, chances, share, {w: float(np.log10(c + 1)) for w, c in known.items()}))
+    # If the last known word is too rare for vectors of its own, so are all the others.
+    all_known = len(known) < KNOWN_WORDS or min(known.values()) < OWN_COUNT
+    wanted = {w for w, c in known.items() if c >= OWN_COUNT} if all_known else None
+    names = counts.where(F.col("c") >= OWN_COUNT).select("word").union(spark.range(classes.size).select(F.concat(F.lit(" "), F.col("id").cast("string"))))
+    near = stored(neighbours(training, classes, wanted).join(names, "word", "left_semi"), "neighbours")
+    pairs = pair_counts(near, classes.size)
+    params = train_classes(pairs) if total else [np.zeros((classes.size, DIMENSIONS), np.float32)] * 2 + [np.zeros(classes.size, np.float32)]
+    chances = normalised(*params)
+    own = stored(own_vectors(near, classes, pairs, params), "word-vectors")
+    share = np.log10(class_totals(own, mass, params[0]))
+    share[:, :classes.heads] = 0
+    place = {w: i for i, w in enumerate(known)}
+    vectors, has = np.zeros((len(known) + 1, 2 * DIMENSIONS + 1), np.float32), np.zeros(len(known) + 1, bool)
+    table = own.orderBy(F.desc("c"), "word").limit(KNOWN_WORDS).select("word", "vectors").toArrow()
+    for word, vector in zip(table["word"].to_pylist(), table["vectors"].combine_chunks().flatten().to_numpy().reshape(len(table), 2 * DIMENSIONS + 1)):
+        if (i := place.get(word.encode())) is not None:
+            vectors[i], has[i] = vector, True
+    logs = np.log10(np.array([*known.values(), 0]) + 1.0)
+    model = spark.sparkContext.broadcast((classes, params, chances, share.astype(np.float32), place, logs, vectors, has))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        classes, chances, share, known = model.value
+        classes, params, chances, share, place, logs, vectors, has = model.value
         for batch in batches:
             rows = []
             for doc_id, text, held_out in zip(batch["doc_id"].array, batch["text"], batch["held_out"]):
                 found = tokens(text)
-                ids = np.fromiter(map(classes.__getitem__, [END, *found]), np.int64)
-                logs = np.array([known.get(w, -1.0) for w in found])
-                seen, head = logs >= 0, ids[1:] < classes.heads
-                rows.append((doc_id, held_out, len(found), int(seen.sum()), logs[seen].sum(),
-                             chances[ids[:-1], ids[1:]].sum(dtype=np.float64) - share[ids[1:]].sum() + logs[seen & ~head].sum(),
-                             [found[i].decode() for i in np.nonzero(~seen)[0]]))
-            yield pd.DataFrame(rows, columns=["doc_id", "held_out", "n_tokens", "n_known", "base", "model", "rare"])
+                ids = np.fromiter(map(classes.__getitem__, found), np.int64, len(found))
+                at = np.array([place.get(w, -1) for w in found])
+                before, after, seen = np.roll(ids, 1), np.roll(ids, -1), at >= 0
+                own, rare = np.flatnonzero(has[at]), np.flatnonzero(~seen)
+                rows.append((doc_id, held_out, len(found), int(seen.sum()), logs[at].sum(),
+                             chances[before, ids].sum(dtype=np.float64) - share[before, ids].sum(dtype=np.float64) + logs[at[ids >= classes.heads]].sum()
+                             + gains(vectors[at[own]], ids[own], before[own], after[own], params, chances).sum(dtype=np.float64),
+                             [found[i].decode() for i in rare], before[rare], after[rare]))
+            yield pd.DataFrame(rows, columns=["doc_id", "held_out", "n_tokens", "n_known", "base", "model", "rare", "before", "after"])
+
+    def weigh_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, params, chances, *_ = model.value
+        for batch in batches:
+            extra = np.zeros(len(batch))
+            found = batch["vectors"].is_valid()
+            part = batch.filter(found)
+            ids, before, after = (part[c].to_numpy() for c in ("class", "before", "after"))
+            extra[found.to_numpy(zero_copy_only=False)] = gains(part["vectors"].flatten().to_numpy().reshape(len(part), 2 * DIMENSIONS + 1), ids, before, after, params, chances)
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["c"], pa.array(extra)], ["row", "c", "extra"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    first = stored(marked.mapInPandas(score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base double, model double, rare array<string>")
+    first = stored(marked.mapInPandas(score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base double, model double, "
+                                             "rare array<string>, before array<int>, after array<int>")
                    .withColumn("row", F.monotonically_increasing_id()), "scores")
     # Only words seen in training add anything: log10(0 + 1) is 0.
-    rare = (first.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row")
-            .agg(F.sum(F.log10(F.col("c") + 1)).alias("logs"), F.count("*").alias("n")))
-    logs, n = F.coalesce("logs", F.lit(0.0)), F.coalesce("n", F.lit(0))
-    return first.drop("rare").join(rare, "row", "left").select(
+    met = first.select("row", F.explode(F.arrays_zip("rare", "before", "after")).alias("x")).select("row", F.col("x.rare").alias("word"), "x.before", "x.after")
+    if all_known:
+        met = met.join(counts, "word").withColumn("extra", F.lit(0.0))
+    else:
+        words = stored(counts.join(own.drop("c"), "word", "left"), "words")
+        met = met.join(words, "word").select("row", "c", "class", "vectors", "before", "after").mapInArrow(weigh_rare, "row long, c long, extra double")
+    rare = met.groupBy("row").agg(F.sum(F.log10(F.col("c") + 1)).alias("logs"), F.sum("extra").alias("extra"), F.count("*").alias("n"))
+    logs_of_rare, n = F.coalesce("logs", F.lit(0.0)), F.coalesce("n", F.lit(0))
+    return first.drop("rare", "before", "after").join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + n).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + logs - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-        (F.col("model") + logs).alias("score"))
+        (F.col("base") + logs_of_rare - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
+        (F.col("model") + logs_of_rare + F.coalesce("extra", F.lit(0.0))).alias("score"))
 
 
 def scored_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import decontamination, language_model, licenses, mixing, surrogates, toxicity
 
@@ -145,6 +146,23 @@ def test_language_model_is_normalised_and_beats_frequencies(spark):
     assert np.allclose((10.0 ** chances).sum(1), 1, atol=1e-4)
 
 
+@pytest.mark.parametrize("known_words", [50_000, 780])
+def test_words_beyond_the_frequent_ones_have_contexts_of_their_own(spark, monkeypatch, known_words):
+    monkeypatch.setattr(language_model, "KNOWN_WORDS", known_words)
+    random.seed(7)
+    frequent = [f"f{i}" for i in range(800)]
+    # Forty words in one class: the even ones stand between f1 and f2, the odd ones between f3 and f4.
+    words = [f"{chr(97 + i % 20)}{i}thing" for i in range(40)]
+    around = [("f1", "f2"), ("f3", "f4")]
+    rows = [" ".join(random.sample(frequent, 800)) for _ in range(250)]
+    rows += [" ".join(f"{around[i % 2][0]} {w} {around[i % 2][1]}" for i, w in enumerate(words)) for _ in range(150)]
+    right, swapped = (" ".join(f"{around[(i + k) % 2][0]} {w} {around[(i + k) % 2][1]}" for i, w in enumerate(words)) for k in (0, 1))
+    held_out = [i for i in range(1000, 1100) if crc32(str(i).encode()) % 7 == 2][:2]
+    docs = spark.createDataFrame([*enumerate(rows), *zip(held_out, (right, swapped))], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.scored(docs).where(F.col("doc_id") >= 1000).collect()}
+    assert score[held_out[0]] > score[held_out[1]] + 20
+
+
 def test_licences_are_detected_and_inherited(spark):
     apache, code = licenses.TEMPLATES["Apache-2.0"][1], "int main() { return 0; }"
     wrapped = "/*\n" + "\n".join(f" * {apache[i:i + 60]}" for i in range(0, len(apache), 60)) + "\n */\n\n" + code
