@@ -27,7 +27,7 @@ BLOCKS = {"html", "body", "main", "article", "section", "div", "p", "h1", "h2",
 # What a start tag closes if it is still open, and the elements beyond which it does not look.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
           "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tbody": ({"thead", "tbody"}, {"table"}), "tfoot": ({"tbody"}, {"table"})}
-# Words in class, id or role that mark what surrounds an article.
+# Words in class, id or role that may mark what surrounds an article; wrappers of whole articles have them too.
 AROUND = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion", "banner", "nav", "navbar",
           "navigation", "menu", "breadcrumb", "breadcrumbs", "header", "masthead", "footer", "contentinfo", "sidebar", "complementary", "comment",
           "comments", "disqus", "replies", "cookie", "cookies", "consent", "gdpr", "notice", "popup", "modal", "overlay", "newsletter", "subscribe",
@@ -39,6 +39,7 @@ class Element:
     tag: str
     parent: Element | None
     dropped: bool
+    around: str = ""
     score: float = 0.0
     chars: int = 0
     link_chars: int = 0
@@ -57,16 +58,41 @@ class Element:
         return self.score * (1 - self.link_density())
 
 
-def _surrounds(tag: str, attributes: str) -> bool:
-    """Whether a start tag opens something that is not part of an article."""
+def _surrounds(tag: str, attributes: str) -> tuple[bool, str]:
+    """Whether a start tag opens something that is never part of an article, and its names that say it may not be."""
     if tag in DROPPED:
-        return True
+        return True, ""
     if tag in ("html", "body") or not attributes.strip():
-        return False
+        return False, ""
     values = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)}
     names = re.split(r"[^a-z]+", " ".join(values.get(k, "") for k in ("class", "id", "role")).lower())
-    return (not AROUND.isdisjoint(names) or bool(re.search(r"(?:^|\s)hidden(?:\s|=|$)", attributes)) or values.get("aria-hidden") == "true"
-            or "display:none" in values.get("style", "").replace(" ", "").lower())
+    hidden = (bool(re.search(r"(?:^|\s)hidden(?:\s|=|$)", attributes)) or values.get("aria-hidden") == "true"
+              or "display:none" in values.get("style", "").replace(" ", "").lower())
+    return hidden, "" if AROUND.isdisjoint(names) else " ".join(names)
+
+
+def _drop_surroundings(root: Element, blocks: list[tuple[Element, str, int]]) -> list[tuple[Element, str, int]]:
+    """The blocks outside elements named like surroundings.
+
+    Such an element stays if it holds an article, or if those of its name hold half
+    of the text, links aside, of the article around them or of a page without one.
+    """
+    plain: Counter[int] = Counter()
+    for element, text, link_chars in blocks:
+        for e in (element, *element.ancestors()):
+            plain[id(e)] += len(text) - link_chars
+    order = [(root, root)]  # with the article around each element, or else the root
+    for e, within in order:
+        order += [(c, e if e.tag == "article" else within) for c in e.children]
+    holders = {id(up) for e, _ in order if e.tag == "article" and not e.around and plain[id(e)] for up in (e, *e.ancestors())}
+    named: Counter[tuple[int, str]] = Counter()
+    for e, within in order:
+        if e.around:
+            named[id(within), e.around] += plain[id(e)]
+    for e, within in order[1:]:
+        small = 2 * named[id(within), e.around] < plain[id(within)] or within is root and bool(holders)
+        e.dropped = e.dropped or e.parent.dropped or bool(e.around) and small and id(e) not in holders
+    return [b for b in blocks if not b[0].dropped]
 
 
 @dataclass
@@ -160,7 +186,8 @@ def parse(html: str) -> tuple[Element, list[tuple[Element, str, int]]]:
                     close(e)
             end_block()
             if tag not in EMPTY:
-                child = Element(tag, at, at.dropped or _surrounds(tag, attributes))
+                never, around = _surrounds(tag, attributes)
+                child = Element(tag, at, at.dropped or never, around)
                 at.children.append(child)
                 at = child
     add(html[place:])
@@ -177,6 +204,7 @@ def main_text(html: str | None) -> str:
     holds the article; its siblings are kept if they score well themselves.
     """
     root, blocks = parse(html or "")
+    blocks = _drop_surroundings(root, blocks)
     for element, text, link_chars in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         holder = element if element.tag not in ("p", "pre", "blockquote") and not re.fullmatch("h[1-6]", element.tag) else element.parent

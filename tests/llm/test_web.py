@@ -55,6 +55,9 @@ def test_damaged_files_lose_only_the_damaged_records(spark, tmp_path):
      "First long paragraph, with commas, here.\nx\ny"),
     ("<article><p>One <svg><title>icon</title><path d=x></svg>line <button>Share <b>now</b></button>stays <svg/>whole.</p><p>Next</p></article>", "One line stays whole.\nNext"),
     ("<article><p>Before <button>never closed <p>inside</p></article><p>After</p>", "Before\nAfter"),
+    ("<div class='content has-sidebar'><p>The whole article, in a wrapper.</p><div class=sidebar>Ads</div></div>", "The whole article, in a wrapper."),
+    ("<div class='elementor-widget-container'><article><p>Short.</p></article></div><div class=comments>Longer than the article is.</div>", "Short."),
+    ("<article><div class=widget-container><p>One.</p></div><div class=widget-container><p>Two.</p></div><div class=ad>Buy</div></article>", "One.\nTwo."),
     ("<article><p>a <noscript><div>no script</div></noscript>b</noscript> c</p></article>", "a b c")])
 def test_main_text(html, text):
     assert main_text(html) == text
