@@ -201,7 +201,7 @@ def main_text(html: str | None) -> str:
     Every block passes points for its length and commas to the elements around
     it, fewer the farther they are, though an ``article`` element gets them whole.
     The element with the most points after its share of link text is taken off
-    holds the article; its siblings are kept if they score well themselves.
+    holds the article; its siblings are parts of it unless they are mostly links.
     """
     root, blocks = parse(html or "")
     blocks = _drop_surroundings(root, blocks)
@@ -220,8 +220,7 @@ def main_text(html: str | None) -> str:
     best = max(seen.values(), key=Element.worth)
     kept = {id(best)}
     for other in best.parent.children if best.parent else ():
-        long_text = other.tag == "p" and other.chars > 80 and other.link_density() < 0.25
-        if not other.dropped and (long_text or other.worth() > 0 and other.worth() >= 0.2 * best.worth()):
+        if not other.dropped and other.link_density() < 0.5:
             kept.add(id(other))
     return "\n".join(text for element, text, _ in blocks if any(id(e) in kept for e in (element, *element.ancestors())))
 

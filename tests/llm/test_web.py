@@ -58,6 +58,8 @@ def test_damaged_files_lose_only_the_damaged_records(spark, tmp_path):
     ("<div class='content has-sidebar'><p>The whole article, in a wrapper.</p><div class=sidebar>Ads</div></div>", "The whole article, in a wrapper."),
     ("<div class='elementor-widget-container'><article><p>Short.</p></article></div><div class=comments>Longer than the article is.</div>", "Short."),
     ("<article><div class=widget-container><p>One.</p></div><div class=widget-container><p>Two.</p></div><div class=ad>Buy</div></article>", "One.\nTwo."),
+    ("<main><h1>Title</h1><section>" + "<p>One, two, three.</p>" * 9 + "</section><section><p>The end.</p></section><div><a href=x>More</a></div></main>",
+     "\n".join(["Title", *["One, two, three."] * 9, "The end."])),
     ("<article><p>a <noscript><div>no script</div></noscript>b</noscript> c</p></article>", "a b c")])
 def test_main_text(html, text):
     assert main_text(html) == text
