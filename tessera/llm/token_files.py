@@ -15,6 +15,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
@@ -30,7 +31,7 @@ WIDTHS = np.array([64, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 BLOCK = 256
 HEAD = ("magic", "part", "first", "documents", "ids", "words", "escapes", "version")
 MAGIC = int.from_bytes(b"TOKENIDS", "little")
-SEGMENT_IDS, SEGMENTS_PER_FILE = 1 << 20, 16
+SEGMENT_IDS, SEGMENTS_PER_FILE = 1 << 20, 8
 CACHED_WORDS = 500_000
 
 
@@ -99,41 +100,84 @@ def unpack(words: np.ndarray, offsets: np.ndarray, escapes: np.ndarray, size: in
     return values
 
 
+class Lists:
+    """Lists of token ids, held in one row and taken by number."""
+
+    def __init__(self) -> None:
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def add(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+
+    def take(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the lists with these numbers in a row, and how many each has."""
+        starts = self.ends[at]
+        sizes = self.ends[at + 1] - starts
+        return self.ids[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())], sizes
+
+
 class Encoder:
     """Token ids of texts by a tokenizer of the tokenizers library.
 
-    ``by_word`` is for tokenizers that drop white space: no token then reaches
-    over it, so each different word is encoded once and its ids are looked up.
-    Strings of special tokens in a text are ordinary text.
+    ``by_word`` is for tokenizers that drop white space and part letters from
+    marks: no token then reaches over either, so each different word is encoded
+    once, apart from the stops after it, and looked up from then on.  Strings of
+    special tokens in a text are ordinary text.
     """
 
     def __init__(self, tokenizer: str, by_word: bool):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer, self.by_word = Tokenizer.from_str(tokenizer), by_word
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
-        self.place: dict[str, int] = {}
-        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        self.numbers: tuple[dict[str, int], dict[str, int]] = ({}, {})
+        self.lists = (Lists(), Lists())  # of words, and of their parts
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        coded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(coded), np.uint32), np.fromiter(map(len, coded), np.int64, len(coded))
+
+    def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of letters, as one text, which is cut where tokens end words."""
+        ids, _ = self._encode([" ".join(words)])
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._encode(words)
+
+    def _numbers(self, level: int, found: list[str]) -> np.ndarray:
+        """The numbers of words or of their parts, encoding new ones."""
+        numbers, lists = self.numbers[level], self.lists[level]
+        new = [w for w in dict.fromkeys(found) if w not in numbers]
+        if level:
+            new.sort(key=str.isalpha)
+            first = next((i for i, w in enumerate(new) if w.isalpha()), len(new))
+            lists.add(*self._encode(new[:first]))
+            for i in range(first, len(new), 1000):
+                lists.add(*self._encode_letters(new[i:i + 1000]))
+        elif new:
+            cores = [w.rstrip(".,;:!?") for w in new]
+            cores = [c if c[-1:].lower().isalpha() else w for c, w in zip(cores, new)]
+            ids, sizes = self.lists[1].take(self._numbers(1, [p for c, w in zip(cores, new) for p in (c.lower() if c.isascii() else c, w[len(c):])]))
+            lists.add(ids, sizes.reshape(-1, 2).sum(1))
+        numbers.update(zip(new, range(len(numbers), len(numbers) + len(new))))
+        return np.fromiter(map(numbers.__getitem__, found), np.int64, len(found))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
-        parts = [(t or "").encode().split() if self.by_word else [(t or "").encode()] for t in texts]
-        found = list(chain.from_iterable(parts))
-        if len(self.place) > (CACHED_WORDS if self.by_word else 0):
+        texts = texts.fill_null("")
+        if not self.by_word:
+            return self._encode(texts.to_pylist())
+        if len(self.numbers[0]) > CACHED_WORDS:
             self.forget()
-        new = list({w for w in found if w not in self.place})
-        if new:
-            coded = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
-            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-            ends = np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded))) + self.ends[-1]
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), np.uint32)])
-            self.ends = np.concatenate([self.ends, ends])
-        at = np.fromiter(map(self.place.__getitem__, found), np.int64, len(found))
-        sizes = self.ends[at + 1] - self.ends[at]
+        words = pc.ascii_split_whitespace(texts)
+        found = words.flatten().dictionary_encode()
+        ids, sizes = self.lists[0].take(self._numbers(0, found.dictionary.to_pylist())[found.indices.to_numpy()])
         until = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(self.ends[at] - until[:-1], sizes) + np.arange(until[-1])]
-        return ids, np.diff(until[np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)])
+        return ids, np.diff(until[np.concatenate([[0], np.cumsum(words.value_lengths())])])
 
 
 def _segment(part: int, first: int, doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> bytes:
@@ -178,9 +222,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             return pa.RecordBatch.from_arrays([pa.array([_segment(part, first, pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(ids))], pa.binary())], ["segment"])
 
         for whole in batches:
-            for begin in range(0, len(whole), 256):
-                batch = whole.slice(begin, 256)
-                ids, lengths = encoder(batch["text"].to_pylist())
+            for begin in range(0, len(whole), 1000):
+                batch = whole.slice(begin, 1000)
+                ids, lengths = encoder(batch["text"])
                 ids = np.insert(ids, np.cumsum(lengths), end_id)
                 held.append((batch["doc_id"], lengths + 1, ids))
                 waiting += len(ids)

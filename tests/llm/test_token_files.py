@@ -5,6 +5,7 @@ import random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -36,7 +37,7 @@ def test_words_looked_up_give_the_ids_of_whole_texts():
     pieces = ["It's", "don't", "DON'T", "é", "é", "́", "İ", "Σ", "ΑΣ", "ß", "12", "a1b", "...", "<|endoftext|>", "'s", "'", "漢字", "😀", " ", " ", "\x85", "\x1c", "\0",
               " ", "\t", "\n", "\x0b", "\x0c", "\r", " ", " ", "‍", "ﬁ", "K"]
     texts = ["".join(draw.choice(pieces) for _ in range(draw.randrange(30))) for _ in range(2000)]
-    ids, lengths = encode(texts)
+    ids, lengths = encode(pa.array(texts))
     want = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert lengths.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
 
