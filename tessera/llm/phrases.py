@@ -1,10 +1,10 @@
 """Collocations: phrases whose words occur together more often than apart.
 
 Frequent phrases are mined as Toivonen does.  A sample of the documents proposes
-phrases.  One pass over all documents then counts the proposals and their negative
-border exactly: every phrase whose own shorter phrases are all proposed.  Where
-the border turns out to hold frequent phrases, another pass counts all that may
-extend them, which closes the search.
+phrases.  A pass over all documents then counts the proposals and their negative
+border, every phrase whose own shorter phrases are all proposed, by 64-bit keys.
+The next pass counts those that may be frequent exactly, together with all that
+may extend a frequent phrase of the border, which closes the search.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tessera.llm.common import stored
-from tessera.llm.filters import key_filter
+from tessera.llm.filters import KeyFilter, key_filter
 from tessera.operators.ordering import top_rows_per_group
 from tessera.sources.tables import read_table
 
@@ -29,7 +29,7 @@ LONGEST = 4  # words of a phrase
 _BREAK = b"\xff"  # occurs in no UTF-8 text
 # Lower-cases A-Z and puts a break where a piece of text ends.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + _BREAK * 10)
-_TEXT_AT_ONCE, _HELD, _NAMES = 1 << 21, 3_000_000, 1_000_000
+_TEXT_AT_ONCE, _HELD, _NAMES = 1 << 20, 4_000_000, 500_000
 COUNTS = "lang string, phrase string, words int, a long"
 
 
@@ -70,8 +70,8 @@ def word_runs(batches: Iterator[pa.RecordBatch], words: Words) -> Iterator[np.nd
         langs = batch["lang"].dictionary_encode()
         for number, lang in enumerate(langs.dictionary.to_pylist()):
             texts = batch["text"].filter(pc.equal(langs.indices, number))
-            for begin in range(0, len(texts), 500):
-                data, at = _BREAK.join(texts.slice(begin, 500).cast(pa.binary()).to_pylist()).translate(_PLAIN), 0
+            for begin in range(0, len(texts), 200):
+                data, at = _BREAK.join(texts.slice(begin, 200).cast(pa.binary()).to_pylist()).translate(_PLAIN), 0
                 while at < len(data):
                     end = data.find(_BREAK, at + _TEXT_AT_ONCE)
                     end = len(data) if end < 0 else end
@@ -79,22 +79,24 @@ def word_runs(batches: Iterator[pa.RecordBatch], words: Words) -> Iterator[np.nd
                     at = end
 
 
-def proposals(docs: DataFrame, least: int) -> DataFrame:
-    """``key`` of each phrase that can still grow and occurs ``least`` times or more in these documents."""
+def phrase_keys(docs: DataFrame, least: int, proposed: Broadcast | None = None) -> DataFrame:
+    """``key`` of each phrase that may occur ``least`` times or more.
+
+    Without ``proposed``, all phrases that can still grow are counted.  With it, all
+    words are, and longer phrases if those without their last and without their
+    first word are proposed.  Phrases of equal key are counted as one.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, held, size = Words(), [], 0
         for found in word_runs(batches, words):
-            first, whole = words.keys[found], found > 0
-            keys = first
-            for n in range(1, LONGEST):
-                if n > 1:
-                    keys, whole = longer_keys(keys[:-1], first[n - 1:]), whole[:-1] & (found[n - 1:] > 0)
-                held.append(keys[whole])
+            for keys, counted in levels(words.keys[found], found > 0, proposed and proposed.value):
+                held.append(keys[counted])
                 size += len(held[-1])
-            if size > 2 * _HELD:
+            if size > _HELD:
                 yield summed(held)
-                words.forget()
                 held, size = [], 0
+            if len(words.names) > _NAMES:
+                words.forget()
         if held:
             yield summed(held)
 
@@ -105,98 +107,75 @@ def proposals(docs: DataFrame, least: int) -> DataFrame:
     return docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("key")
 
 
-def phrase_counts(docs: DataFrame, proposed: Broadcast, frequent: Broadcast | None = None) -> DataFrame:
-    """``lang, phrase, words, a`` with the exact count of each phrase of this pass; the empty phrase counts all words.
+def levels(words: np.ndarray, whole: np.ndarray, proposed: KeyFilter | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For phrases of one word, two and so on: the key of the one at each place, and whether it is counted."""
+    keys = words
+    for n in range(1, LONGEST + (proposed is not None)):
+        if n > 1:
+            keys, whole = longer_keys(keys[:-1], words[n - 1:]), grows[:-1] & grows[1:]
+        yield keys, whole
+        grows = whole.copy()
+        if proposed:
+            grows[whole] = proposed.has(keys[whole])
+
+
+def phrase_counts(docs: DataFrame, proposed: Broadcast, frequent: Broadcast) -> DataFrame:
+    """``lang, phrase, words, a`` with exact counts; the empty phrase counts all words.
 
-    The first pass counts all words, and longer phrases if those without their
-    last and without their first word are proposed.  With ``frequent``, what the
-    first pass found, only phrases that it did not count are, if those shorter
-    ones are frequent or are counted just now.
+    Of the phrases that were counted by their keys only ``frequent`` ones are.  Any
+    other is counted if the phrases without its last and without its first word
+    are, so whatever a frequent phrase outside the proposals leads to is found.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, held, size = Words(), [], 0
+        total: Counter[str] = Counter()
         for found in word_runs(batches, words):
-            keys = first = words.keys[found]
-            counted = whole = found > 0
-            grows = whole & proposed.value.has(keys)
-            open_ = whole & frequent.value.has(keys) if frequent else None
-            if not frequent:
-                held.append(found[whole][:, None])
-            for n in range(2, LONGEST + 1):
-                keys = longer_keys(keys[:-1], first[n - 1:])
-                counted = grows[:-1] & grows[1:]
-                at = np.flatnonzero(counted)
-                grows = np.zeros(len(keys), bool)
-                grows[at] = proposed.value.has(keys[at])
-                if frequent:
-                    open_ = open_[:-1] & open_[1:]
-                    at = np.flatnonzero(open_ & ~counted)
-                    before = np.flatnonzero(open_ & counted)
-                    open_[before] = frequent.value.has(keys[before])
+            total[words.langs[found.max()]] += int((found > 0).sum())
+            wanted = found > 0
+            for n, (keys, before) in enumerate(levels(words.keys[found], found > 0, proposed.value), 1):
+                wanted = wanted[:-1] & wanted[1:] if n > 1 else wanted
+                known = np.flatnonzero(wanted & before)
+                wanted[known] = frequent.value.has(keys[known])
+                at = np.flatnonzero(wanted)
                 held.append(np.stack([found[at + i] for i in range(n)], 1))
-            size += sum(map(len, held[-LONGEST:]))
-            if size > _HELD or len(words.names) > _NAMES:
+                size += len(at)
+            if size > _HELD // 2 or len(words.names) > _NAMES:
                 yield from summed(words, held)
                 words.forget()
                 held, size = [], 0
         yield from summed(words, held)
+        langs = [lang for lang in total if lang is not None]
+        yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array([""] * len(langs), pa.string()), pa.array([0] * len(langs), pa.int32()),
+                                          pa.array([total[lang] for lang in langs], pa.int64())], ["lang", "phrase", "words", "a"])
 
     def summed(words: Words, held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        names, langs = pa.array(words.names, pa.binary()).cast(pa.string()), pa.array(words.langs, pa.string()).dictionary_encode()
-        total: Counter[str] = Counter()
+        names, langs = pa.array(words.names, pa.binary()).cast(pa.string()), pa.array(words.langs, pa.string())
         for n in range(1, LONGEST + 1):
             rows = [h for h in held if h.shape[1] == n]
-            if not sum(map(len, rows)):
-                continue
-            ids = np.concatenate(rows)
-            table = pa.table({str(i): ids[:, i] for i in range(n)}).group_by([str(i) for i in range(n)], use_threads=False).aggregate([([], "count_all")])
-            lang = langs.take(table["0"]).cast(pa.string())
-            phrase = pc.binary_join_element_wise(*[names.take(table[str(i)]) for i in range(n)], " ")
-            out = pa.table({"lang": lang, "phrase": phrase, "words": pa.array(np.full(len(table), n, np.int32)), "a": table["count_all"]})
-            yield from out.combine_chunks().to_batches(100_000)
-            if n == 1:
-                sums = out.group_by("lang", use_threads=False).aggregate([("a", "sum")])
-                total.update(dict(zip(sums["lang"].to_pylist(), sums["a_sum"].to_pylist())))
-        if total:
-            yield pa.RecordBatch.from_arrays([pa.array(list(total)), pa.array([""] * len(total)), pa.array([0] * len(total), pa.int32()),
-                                              pa.array(list(total.values()), pa.int64())], ["lang", "phrase", "words", "a"])
+            if sum(map(len, rows)):
+                ids, place = np.concatenate(rows), [str(i) for i in range(n)]
+                table = pa.table(dict(zip(place, ids.T))).group_by(place, use_threads=False).aggregate([([], "count_all")])
+                phrase = pc.binary_join_element_wise(*[names.take(table[p]) for p in place], " ")
+                out = {"lang": langs.take(table["0"]), "phrase": phrase, "words": pa.array(np.full(len(table), n, np.int32)), "a": table["count_all"]}
+                yield from pa.table(out).combine_chunks().to_batches(100_000)
 
     return docs.mapInArrow(count, COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a"))
 
 
-def growing_keys(phrases: DataFrame, proposed: Broadcast) -> DataFrame:
-    """``key, proposed`` of each phrase that can still grow."""
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = np.zeros(len(batch), np.uint64)
-            for i, (lang, phrase) in enumerate(zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist())):
-                key, *rest = (np.array([word_key(lang, w)], np.uint64) for w in phrase.encode().split(b" "))
-                for last in rest:
-                    key = longer_keys(key, last)
-                keys[i] = key[0]
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(proposed.value.has(keys))], ["key", "proposed"])
-
-    return phrases.where(F.col("words").between(1, LONGEST - 1)).select("lang", "phrase").mapInArrow(name, "key long, proposed boolean")
-
-
 def frequent_phrases(docs: DataFrame, least: int = 30, sample: int = 8) -> DataFrame:
     """``lang, phrase, words, a``: phrases of up to four words that occur ``least`` times or more in a language.
 
     The empty phrase has the number of all words.  One in ``sample`` documents
-    proposes phrases, at half the share of ``least`` that it should hold; what
-    it misses costs another pass and is never lost.
+    proposes phrases, at half the share of ``least`` that it should hold.  What
+    it misses is never lost.
     """
     context = docs.sparkSession.sparkContext
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    part = texts.where(F.pmod(F.xxhash64(docs["doc_id"], F.lit("sample")), F.lit(sample)) == 0) if sample > 1 else texts
-    proposed = context.broadcast(key_filter(proposals(part, math.ceil(least / sample / 2))))
-    enough = (F.col("a") >= least) | (F.col("words") == 0)
-    found = stored(phrase_counts(texts, proposed).where(enough), "phrases")
-    keys = stored(growing_keys(found, proposed), "phrase-keys")
-    if keys.where("not proposed").isEmpty():
-        return found
-    frequent = context.broadcast(key_filter(keys.select("key")))
-    return found.unionByName(stored(phrase_counts(texts, proposed, frequent).where(enough), "phrases"))
+    texts = docs.select("doc_id", F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    part = texts.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(sample)) == 0) if sample > 1 else texts
+    texts, part = texts.drop("doc_id"), part.drop("doc_id")
+    proposed = context.broadcast(key_filter(phrase_keys(part, math.ceil(least / sample / 2))))
+    frequent = context.broadcast(key_filter(phrase_keys(texts, least, proposed)))
+    return stored(phrase_counts(texts, proposed, frequent).where((F.col("a") >= least) | (F.col("words") == 0)), "phrases")
 
 
 def _exact(x: Column) -> Column:
