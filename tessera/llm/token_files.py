@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from zlib import crc32
 
@@ -180,6 +181,12 @@ class Encoder:
         return ids, np.diff(until[np.concatenate([[0], np.cumsum(words.value_lengths())])])
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str, by_word: bool) -> Encoder:
+    """One for all tasks of a worker process, with the words that earlier tasks met."""
+    return Encoder(tokenizer, by_word)
+
+
 def _segment(part: int, first: int, doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> bytes:
     words, offsets, escapes = pack(ids)
     head = [MAGIC, part, first, len(lengths), len(ids), len(words), len(escapes), 1]
@@ -213,7 +220,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, first = Encoder(shared.value, by_word), TaskContext.get().partitionId(), 0
+        encoder, part, first = _encoder(shared.value, by_word), TaskContext.get().partitionId(), 0
         held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
         waiting = 0
 
