@@ -12,25 +12,31 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tessera.llm.common import stored
+from tessera.llm.filters import key_filter
+from tessera.operators.sampling import k_smallest_threshold
 from tessera.sources.tables import read_table
 
 HEAD_WORDS = 768
 ENDINGS = 256
-KNOWN_WORDS = 50_000
+KNOWN_WORDS = 300_000
 OWN_COUNT = 100  # a word seen this often has vectors of its own
 DIMENSIONS, NOISE = 24, 10
 PRIOR = 2.0
 FOLDS, HELD_OUT_FOLD = 7, 2
 END = b""  # the token after a text's last word, and the context of its first
 _FLUSH = 500_000
+_TEXTS_AT_ONCE = 200
 
 
 class Classes(dict):
@@ -74,54 +80,104 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(count, "word string, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
-def neighbours(docs: DataFrame, classes: Classes, wanted: set[bytes] | None) -> DataFrame:
-    """``word, other, n``: how often each word stands before each class, and, from ``classes.size`` on, after it.
+def token_runs(texts: list[str | None]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """The tokens of several texts in a row, and where each text ends; the end before each first word is its context."""
+    for begin in range(0, len(texts), _TEXTS_AT_ONCE):
+        found = [tokens(t) for t in texts[begin:begin + _TEXTS_AT_ONCE]]
+        yield list(chain.from_iterable(found)), np.cumsum([len(f) for f in found])
+
+
+def word_keys(words: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
+
+
+def neighbours(docs: DataFrame, classes: Classes, frequent: Broadcast) -> DataFrame:
+    """``word, other, n``: the classes after each word and, from ``classes.size`` on, before it, as packed numbers.
 
     The end token stands before a text's first word.  Rows named by a space and a
-    number are for whole classes and have only what comes after.  Of the words in
-    classes of several only the ``wanted`` ones are counted, or all if that is null.
-    A word has a row for each task that met it.
+    number are for whole classes, have only what comes after, and count it in
+    ``n``; the others repeat a class as often as it occurs.  Of the words in classes
+    of several only ``frequent`` ones have rows, one for each task that met them.
     """
     size, heads = classes.size, classes.heads
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros(size * size, np.int64)
-        names: dict[bytes, int] = {}
+        codes: dict[bytes, int] = {}  # class of a word, plus ``size`` times its number if it has a row
+        names: list[bytes] = []
         keys: list[np.ndarray] = []
         held = 0
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                found = tokens(text)
-                ids = np.fromiter(map(classes.__getitem__, found), np.int64, len(found))
-                after = np.roll(ids, -1)
-                np.add.at(pairs, ids * size + after, 1)
-                own = [i for i in np.flatnonzero(ids >= heads).tolist() if wanted is None or found[i] in wanted]
-                at = np.array([names.setdefault(found[i], len(names)) for i in own], np.int64) * (2 * size)
-                keys += [at + after[own], at + size + np.roll(ids, 1)[own]] if own else []
+            for found, _ in token_runs(batch.column(0).to_pylist()):
+                new = [w for w in set(found) if w not in codes]
+                for w, own in zip(new, frequent.value.has(word_keys(new)).tolist()):
+                    codes[w] = classes[w]
+                    if own and codes[w] >= heads:
+                        names.append(w)
+                        codes[w] += size * len(names)
+                code = np.fromiter(map(codes.__getitem__, found), np.int64, len(found))
+                number, ids = np.divmod(code, size)
+                after, before = np.roll(ids, -1), np.roll(ids, 1)
+                pairs += np.bincount(ids * size + after, minlength=size * size)
+                own = np.flatnonzero(number)
+                at = (number[own] - 1) * (2 * size)
+                keys += [at + after[own], at + size + before[own]]
                 held += 2 * len(own)
-                if held > 8 * _FLUSH:
-                    yield table([w.decode() for w in names], *np.unique(np.concatenate(keys), return_counts=True), 2 * size)
-                    names, keys, held = {}, [], 0
-        if keys:
-            yield table([w.decode() for w in names], *np.unique(np.concatenate(keys), return_counts=True), 2 * size)
+                if held > 8 * _FLUSH or len(codes) > _FLUSH:
+                    yield table(names, np.sort(np.concatenate(keys)), 2 * size)
+                    codes, names, keys, held = {}, [], [], 0
+        if held:
+            yield table(names, np.sort(np.concatenate(keys)), 2 * size)
         seen = np.flatnonzero(pairs)
-        yield table([f" {i}" for i in range(size)], seen, pairs[seen], size)
-
-    def table(names: list[str], keys: np.ndarray, n: np.ndarray, width: int) -> pa.RecordBatch:
-        starts = pa.array(np.searchsorted(keys, np.arange(len(names) + 1) * width), pa.int32())
-        lists = [pa.ListArray.from_arrays(starts, pa.array(x, pa.int32())) for x in (keys % width, n)]
-        return pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *lists], ["word", "other", "n"])
-
-    return docs.select("text").mapInArrow(count, "word string, other array<int>, n array<int>")
+        yield table([b" %d" % i for i in range(size)], seen, size, pairs[seen])
+
+    def table(names: list[bytes], keys: np.ndarray, width: int, n: np.ndarray | None = None) -> pa.RecordBatch:
+        starts = np.searchsorted(keys, np.arange(len(names) + 1) * width)
+
+        def packed(values: np.ndarray) -> pa.Array:
+            return pa.Array.from_buffers(pa.binary(), len(names), [None, pa.py_buffer((starts * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+
+        return pa.RecordBatch.from_arrays([pa.array([w.decode() for w in names], pa.string()), packed((keys % width).astype(np.uint16)),
+                                           pa.nulls(len(names), pa.binary()) if n is None else packed(n)], ["word", "other", "n"])
+
+    return docs.select("text").mapInArrow(count, "word string, other binary, n binary")
+
+
+def summed(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[list[str], np.ndarray]]:
+    """Words and what stands beside each, added up over its rows, which follow each other; at most 500 words at a time."""
+    last, total = None, np.zeros(width)
+    for whole in batches:
+        for begin in range(0, len(whole), 500):
+            batch = whole.slice(begin, 500)
+            words = batch["word"].to_pylist()
+            new = [w != before for w, before in zip(words, [last, *words])]
+            row = np.cumsum(new)
+            other, n = (batch[c].to_pylist() for c in ("other", "n"))
+            at = np.repeat(row, [len(o) // 2 for o in other]) * width + np.frombuffer(b"".join(other), np.uint16)
+            weights = None if n[0] is None else np.frombuffer(b"".join(n), np.int64)
+            counts = np.bincount(at, weights, (row[-1] + 1) * width).reshape(-1, width).astype(np.float64)
+            counts[0] += total
+            names = [last, *(w for w, is_new in zip(words, new) if is_new)]
+            last, total = names[-1], counts[-1]
+            if names[0] is None:
+                names, counts = names[1:], counts[1:]
+            if len(names) > 1:
+                yield names[:-1], counts[:-1]
+    if last is not None:
+        yield [last], total[None]
 
 
 def pair_counts(near: DataFrame, size: int) -> np.ndarray:
     """How often each class follows each other, from the rows of whole classes."""
-    table = (near.where(F.col("word").startswith(" ")).select(F.trim("word").cast("int").alias("class"), F.explode(F.arrays_zip("other", "n")).alias("x"))
-             .groupBy((F.col("class") * size + F.col("x.other")).alias("pair")).agg(F.sum("x.n").alias("n")).toArrow())
-    pairs = np.zeros(size * size)
-    pairs[table["pair"].to_numpy()] = table["n"].to_numpy()
-    return pairs.reshape(size, size)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for names, counts in summed(batches, size):
+            yield pa.RecordBatch.from_arrays([pa.array([int(n) for n in names], pa.int32()), pa.array([c.tobytes() for c in counts], pa.binary())], ["class", "n"])
+
+    table = near.where(F.col("word").startswith(" ")).repartition("word").sortWithinPartitions("word").mapInArrow(add, "class int, n binary").toArrow()
+    pairs = np.zeros((size, size))
+    for i, n in zip(table["class"].to_pylist(), table["n"].to_pylist()):
+        pairs[i] = np.frombuffer(n)
+    return pairs
 
 
 def train_classes(pairs: np.ndarray, dimensions: int = DIMENSIONS, noise: int = NOISE, steps: int = 150, rate: float = 0.05) -> list[np.ndarray]:
@@ -192,23 +248,18 @@ def own_vectors(near: DataFrame, classes: Classes, pairs: np.ndarray, params: li
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, contexts, outputs, bias, common, after = given.value
-        for whole in batches:
-            for begin in range(0, len(whole), 1000):
-                batch = whole.slice(begin, 1000)
-                ids = np.array([classes[w.encode()] for w in batch["word"].to_pylist()])
-                row = np.repeat(np.arange(len(batch)), batch["other"].value_lengths().to_numpy())
-                counts = np.bincount(row * 2 * size + batch["other"].flatten().to_numpy(), batch["n"].flatten().to_numpy(), len(batch) * 2 * size)
-                counts = counts.reshape(len(batch), 2 * size).astype(np.float32)
-                n = counts[:, :size].sum(1, keepdims=True)
-                context = fit(contexts[ids], outputs, bias, counts[:, :size], NOISE * n * common, np.log(NOISE * common))
-                output = fit(np.zeros_like(context), contexts, 0, counts[:, size:], NOISE * n * after[ids], np.float32(np.log(NOISE)))
-                vectors = np.hstack([context, log_total(context @ outputs.T + bias), output]).astype(np.float32)
-                starts = pa.array(np.arange(len(batch) + 1) * vectors.shape[1], pa.int32())
-                yield pa.RecordBatch.from_arrays([batch["word"], pa.array(ids, pa.int32()), pa.array(n[:, 0], pa.float64()).cast(pa.int64()),
-                                                  pa.ListArray.from_arrays(starts, pa.array(vectors.ravel()))], ["word", "class", "c", "vectors"])
-
-    merged = near.where(~F.col("word").startswith(" ")).groupBy("word").agg(F.flatten(F.collect_list("other")).alias("other"), F.flatten(F.collect_list("n")).alias("n"))
-    return merged.mapInArrow(learn, "word string, class int, c long, vectors array<float>")
+        for words, counts in summed(batches, 2 * size):
+            ids, counts = np.array([classes[w.encode()] for w in words]), counts.astype(np.float32)
+            n = counts[:, :size].sum(1, keepdims=True)
+            context = fit(contexts[ids], outputs, bias, counts[:, :size], NOISE * n * common, np.log(NOISE * common))
+            output = fit(np.zeros_like(context), contexts, 0, counts[:, size:], NOISE * n * after[ids], np.float32(np.log(NOISE)))
+            vectors = np.hstack([context, log_total(context @ outputs.T + bias), output]).astype(np.float32)
+            starts = pa.array(np.arange(len(words) + 1) * vectors.shape[1], pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(ids, pa.int32()), pa.array(n[:, 0].astype(np.int64)),
+                                              pa.ListArray.from_arrays(starts, pa.array(vectors.ravel()))], ["word", "class", "c", "vectors"])
+
+    rows = near.where(~F.col("word").startswith(" ")).repartition("word").sortWithinPartitions("word")
+    return rows.mapInArrow(learn, "word string, class int, c long, vectors array<float>")
 
 
 def class_totals(own: DataFrame, mass: np.ndarray, contexts: np.ndarray) -> np.ndarray:
@@ -252,7 +303,11 @@ def scored(docs: DataFrame) -> DataFrame:
     training = marked.where(~F.col("held_out"))
     counts = stored(word_counts(training), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    known = {r.word.encode(): r.c for r in counts.orderBy(F.desc("c"), "word").limit(KNOWN_WORDS).collect()}
+    rarity = F.lit(2**62) - F.col("c")
+    cut = k_smallest_threshold(counts, rarity, KNOWN_WORDS)
+    table = counts.where(rarity < cut[0]).toArrow() if cut else counts.toArrow()
+    table = table.sort_by([("c", "descending"), ("word", "ascending")])
+    known = dict(zip((w.encode() for w in table["word"].to_pylist()), table["c"].to_pylist()))
     classes = Classes(list(known)[:HEAD_WORDS])
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -261,14 +316,18 @@ def scored(docs: DataFrame) -> DataFrame:
             np.add.at(mass, [classes[w.encode()] for w in batch["word"]], batch["c"].to_numpy() + 1.0)
         yield pd.DataFrame({"class": np.arange(classes.size), "mass": mass})
 
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(word_keys(w.encode() for w in batch["word"].to_pylist()).view(np.int64))], ["key"])
+
     mass = np.ones(classes.size)  # one for the unseen words of a class
     for r in counts.mapInPandas(weigh, "class int, mass double").groupBy("class").agg(F.sum("mass").alias("mass")).collect():
         mass[r["class"]] += r["mass"]
-    # If the last known word is too rare for vectors of its own, so are all the others.
-    all_known = len(known) < KNOWN_WORDS or min(known.values()) < OWN_COUNT
-    wanted = {w for w, c in known.items() if c >= OWN_COUNT} if all_known else None
-    names = counts.where(F.col("c") >= OWN_COUNT).select("word").union(spark.range(classes.size).select(F.concat(F.lit(" "), F.col("id").cast("string"))))
-    near = stored(neighbours(training, classes, wanted).join(names, "word", "left_semi"), "neighbours")
+    # If the words that are not known are too rare for vectors of their own, only their counts matter.
+    all_known = cut is None or cut[0] >= 2**62 - OWN_COUNT + 1
+    often = counts.where(F.col("c") >= OWN_COUNT).select("word")
+    frequent = spark.sparkContext.broadcast(key_filter(often.mapInArrow(keys, "key long")))
+    near = stored(neighbours(training, classes, frequent), "neighbours")
     pairs = pair_counts(near, classes.size)
     params = train_classes(pairs) if total else [np.zeros((classes.size, DIMENSIONS), np.float32)] * 2 + [np.zeros(classes.size, np.float32)]
     chances = normalised(*params)
@@ -276,29 +335,35 @@ def scored(docs: DataFrame) -> DataFrame:
     share = np.log10(class_totals(own, mass, params[0]))
     share[:, :classes.heads] = 0
     place = {w: i for i, w in enumerate(known)}
-    vectors, has = np.zeros((len(known) + 1, 2 * DIMENSIONS + 1), np.float32), np.zeros(len(known) + 1, bool)
-    table = own.orderBy(F.desc("c"), "word").limit(KNOWN_WORDS).select("word", "vectors").toArrow()
-    for word, vector in zip(table["word"].to_pylist(), table["vectors"].combine_chunks().flatten().to_numpy().reshape(len(table), 2 * DIMENSIONS + 1)):
-        if (i := place.get(word.encode())) is not None:
-            vectors[i], has[i] = vector, True
+    table = (own if all_known else own.where(F.col("c") > 2**62 - cut[0])).select("word", "vectors").toArrow()
+    vectors = table["vectors"].combine_chunks().flatten().to_numpy().reshape(len(table), 2 * DIMENSIONS + 1)
+    vector_of = np.full(len(known) + 1, -1, np.int32)
+    for i, word in enumerate(table["word"].to_pylist()):
+        vector_of[place.get(word.encode(), -1)] = i
+    vector_of[-1] = -1
     logs = np.log10(np.array([*known.values(), 0]) + 1.0)
-    model = spark.sparkContext.broadcast((classes, params, chances, share.astype(np.float32), place, logs, vectors, has))
+    class_of = np.array([*(classes[w] for w in known), -1])
+    model = spark.sparkContext.broadcast((classes, params, chances, share.astype(np.float32), place, class_of, logs, vectors, vector_of))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        classes, params, chances, share, place, logs, vectors, has = model.value
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, params, chances, share, place, class_of, logs, vectors, vector_of = model.value
         for batch in batches:
-            rows = []
-            for doc_id, text, held_out in zip(batch["doc_id"].array, batch["text"], batch["held_out"]):
-                found = tokens(text)
-                ids = np.fromiter(map(classes.__getitem__, found), np.int64, len(found))
-                at = np.array([place.get(w, -1) for w in found])
-                before, after, seen = np.roll(ids, 1), np.roll(ids, -1), at >= 0
-                own, rare = np.flatnonzero(has[at]), np.flatnonzero(~seen)
-                rows.append((doc_id, held_out, len(found), int(seen.sum()), logs[at].sum(),
-                             chances[before, ids].sum(dtype=np.float64) - share[before, ids].sum(dtype=np.float64) + logs[at[ids >= classes.heads]].sum()
-                             + gains(vectors[at[own]], ids[own], before[own], after[own], params, chances).sum(dtype=np.float64),
-                             [found[i].decode() for i in rare], before[rare], after[rare]))
-            yield pd.DataFrame(rows, columns=["doc_id", "held_out", "n_tokens", "n_known", "base", "model", "rare", "before", "after"])
+            begin = 0
+            for found, ends in token_runs(batch["text"].to_pylist()):
+                at = np.fromiter((place.get(w, -1) for w in found), np.int64, len(found))
+                ids, rare = class_of[at], np.flatnonzero(at < 0)
+                ids[rare] = [classes[found[i]] for i in rare]
+                before, after, starts = np.roll(ids, 1), np.roll(ids, -1), np.concatenate([[0], ends[:-1]])
+                likely = chances[before, ids].astype(np.float64) - share[before, ids] + np.where(ids < classes.heads, 0, logs[at])
+                own = np.flatnonzero(vector_of[at] >= 0)
+                likely[own] += gains(vectors[vector_of[at[own]]], ids[own], before[own], after[own], params, chances)
+                parts = pa.array(np.concatenate([[0], np.searchsorted(rare, ends)]), pa.int32())
+                lists = [pa.ListArray.from_arrays(parts, pa.array(x, kind)) for x, kind in (
+                    ([found[i].decode() for i in rare], pa.string()), (before[rare], pa.int32()), (after[rare], pa.int32()))]
+                part, begin = batch.slice(begin, len(ends)), begin + len(ends)
+                sums = [np.diff(ends, prepend=0), *(np.add.reduceat(x, starts) for x in ((at >= 0).astype(np.int64), logs[at], likely))]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["held_out"], *map(pa.array, sums), *lists],
+                                                 ["doc_id", "held_out", "n_tokens", "n_known", "base", "model", "rare", "before", "after"])
 
     def weigh_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, params, chances, *_ = model.value
@@ -311,7 +376,7 @@ def scored(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["row"], batch["c"], pa.array(extra)], ["row", "c", "extra"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    first = stored(marked.mapInPandas(score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base double, model double, "
+    first = stored(marked.mapInArrow(score, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base double, model double, "
                                              "rare array<string>, before array<int>, after array<int>")
                    .withColumn("row", F.monotonically_increasing_id()), "scores")
     # Only words seen in training add anything: log10(0 + 1) is 0.
