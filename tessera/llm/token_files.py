@@ -33,7 +33,7 @@ BLOCK = 256
 HEAD = ("magic", "part", "first", "documents", "ids", "words", "escapes", "version")
 MAGIC = int.from_bytes(b"TOKENIDS", "little")
 SEGMENT_IDS, SEGMENTS_PER_FILE = 1 << 20, 8
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 
 
 def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,8 +136,8 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.numbers: tuple[dict[str, int], dict[str, int]] = ({}, {})
-        self.lists = (Lists(), Lists())  # of words, and of their parts
+        self.numbers: dict[str, int] = {}
+        self.lists = Lists()
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         coded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -149,36 +149,39 @@ class Encoder:
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._encode(words)
 
-    def _numbers(self, level: int, found: list[str]) -> np.ndarray:
-        """The numbers of words or of their parts, encoding new ones."""
-        numbers, lists = self.numbers[level], self.lists[level]
-        new = [w for w in dict.fromkeys(found) if w not in numbers]
-        if level:
-            new.sort(key=str.isalpha)
-            first = next((i for i, w in enumerate(new) if w.isalpha()), len(new))
-            lists.add(*self._encode(new[:first]))
-            for i in range(first, len(new), 1000):
-                lists.add(*self._encode_letters(new[i:i + 1000]))
-        elif new:
-            cores = [w.rstrip(".,;:!?") for w in new]
-            cores = [c if c[-1:].lower().isalpha() else w for c, w in zip(cores, new)]
-            ids, sizes = self.lists[1].take(self._numbers(1, [p for c, w in zip(cores, new) for p in (c.lower() if c.isascii() else c, w[len(c):])]))
-            lists.add(ids, sizes.reshape(-1, 2).sum(1))
-        numbers.update(zip(new, range(len(numbers), len(numbers) + len(new))))
-        return np.fromiter(map(numbers.__getitem__, found), np.int64, len(found))
+    def _parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words or stops, encoding new ones."""
+        numbers = self.numbers
+        new = [p for p in dict.fromkeys(parts) if p not in numbers]
+        letters = [p for p in new if p.isalpha()]
+        others = [p for p in new if not p.isalpha()]
+        self.lists.add(*self._encode(others))
+        for i in range(0, len(letters), 1000):
+            self.lists.add(*self._encode_letters(letters[i:i + 1000]))
+        numbers.update(zip(others + letters, range(len(numbers), len(numbers) + len(new))))
+        return self.lists.take(np.fromiter(map(numbers.__getitem__, parts), np.int64, len(parts)))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
         texts = texts.fill_null("")
         if not self.by_word:
             return self._encode(texts.to_pylist())
-        if len(self.numbers[0]) > CACHED_WORDS:
+        if len(self.numbers) > CACHED_WORDS:
             self.forget()
-        words = pc.ascii_split_whitespace(texts)
-        found = words.flatten().dictionary_encode()
-        ids, sizes = self.lists[0].take(self._numbers(0, found.dictionary.to_pylist())[found.indices.to_numpy()])
+        split = pc.ascii_split_whitespace(texts)
+        found = split.flatten().dictionary_encode()
+        parts = []
+        for word in found.dictionary.to_pylist():
+            core = word.rstrip(".,;:!?")
+            if len(core) == len(word) or not core[-1:].lower().isalpha():
+                core = word
+            parts += core.lower() if core.isascii() else core, word[len(core):]
+        ids, sizes = self._parts(parts)
+        words = Lists()
+        words.add(ids, sizes.reshape(-1, 2).sum(1))
+        ids, sizes = words.take(found.indices.to_numpy())
         until = np.concatenate([[0], np.cumsum(sizes)])
-        return ids, np.diff(until[np.concatenate([[0], np.cumsum(words.value_lengths())])])
+        return ids, np.diff(until[np.concatenate([[0], np.cumsum(split.value_lengths())])])
 
 
 @lru_cache(maxsize=1)
@@ -229,8 +232,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             return pa.RecordBatch.from_arrays([pa.array([_segment(part, first, pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(ids))], pa.binary())], ["segment"])
 
         for whole in batches:
-            for begin in range(0, len(whole), 1000):
-                batch = whole.slice(begin, 1000)
+            for begin in range(0, len(whole), 2000):
+                batch = whole.slice(begin, 2000)
                 ids, lengths = encoder(batch["text"])
                 ids = np.insert(ids, np.cumsum(lengths), end_id)
                 held.append((batch["doc_id"], lengths + 1, ids))
