@@ -29,7 +29,7 @@ LONGEST = 4  # words of a phrase
 _BREAK = b"\xff"  # occurs in no UTF-8 text
 # Lower-cases A-Z and puts a break where a piece of text ends.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + _BREAK * 10)
-_TEXT_AT_ONCE, _HELD, _NAMES = 1 << 20, 4_000_000, 500_000
+_TEXT_AT_ONCE, _HELD, _NAMES = 1 << 20, 2_000_000, 300_000
 COUNTS = "lang string, phrase string, words int, a long"
 
 
@@ -93,16 +93,16 @@ def phrase_keys(docs: DataFrame, least: int, proposed: Broadcast | None = None)
                 held.append(keys[counted])
                 size += len(held[-1])
             if size > _HELD:
-                yield summed(held)
+                yield from summed(held)
                 held, size = [], 0
             if len(words.names) > _NAMES:
                 words.forget()
         if held:
-            yield summed(held)
+            yield from summed(held)
 
-    def summed(held: list[np.ndarray]) -> pa.RecordBatch:
+    def summed(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         keys, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+        yield from pa.table({"key": keys.view(np.int64), "n": n}).to_batches(100_000)
 
     return docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("key")
 
