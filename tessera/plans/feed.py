@@ -9,7 +9,6 @@ starting with '#', lower-cased, punctuation kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.functions.text import hashtag, hashtags, is_hashtag, space_tokens
 from tessera.functions.timeparts import calendar_parts, format_utc
@@ -191,10 +190,6 @@ WHERE rank <= 10
 """
 
 
-# The user object is kept as raw JSON text, so an odd user value never makes a valid message invalid.
-AUTHOR_FIELDS = StructType([StructField("user", StringType())])
-
-
 def author_reach(feed: DataFrame) -> DataFrame:
     """Per author: valid messages, hashtag occurrences, and followers reached.
 
@@ -203,12 +198,12 @@ def author_reach(feed: DataFrame) -> DataFrame:
     ``max_followers`` is the largest count seen.  Partial aggregates, so an
     author writing a large share of the feed costs one buffer per task.
     """
-    parsed = parse_payloads(feed, "post_id", "user_handle", extra=AUTHOR_FIELDS).where(is_valid())
-    followers = F.get_json_object(F.col("user"), "$.followers").try_cast("long")
+    parsed = parse_payloads(feed, "post_id", "user_handle", followers="user.followers").where(is_valid())
+    followers = F.try_variant_get("followers", "$", "string").try_cast("long")
     messages = parsed.select("post_id", "user_handle", "text", followers.alias("followers")).distinct()
     return messages.groupBy("user_handle").agg(
         F.count(F.lit(1)).alias("n_messages"), F.sum(F.size(hashtags("text"))).cast("long").alias("n_tags"),
-        F.sum("followers").alias("followers_reached"), F.max("followers").alias("max_followers"))
+        F.sum(F.col("followers").cast("decimal(38,0)")).alias("followers_reached"), F.max("followers").alias("max_followers"))
 
 
 def author_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +212,7 @@ def author_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AUTHOR_REACH_SQL = f"""
 SELECT v.user_handle, count(*) AS n_messages, CAST(coalesce(sum(t.n), 0) AS BIGINT) AS n_tags,
-       CAST(sum(f.followers) AS BIGINT) AS followers_reached, max(f.followers) AS max_followers
+       CAST(sum(f.followers) AS DECIMAL(38, 0)) AS followers_reached, max(f.followers) AS max_followers
 FROM ({VALID_MESSAGES_SQL}) v
 LEFT JOIN (SELECT post_id, count(*) AS n FROM ({HASHTAG_OCCURRENCES_SQL}) h GROUP BY post_id) t USING (post_id)
 LEFT JOIN (SELECT DISTINCT post_id, TRY_CAST(json_extract(payload, '$.user.followers') AS BIGINT) AS followers

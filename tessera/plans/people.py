@@ -17,11 +17,10 @@ from tessera.sources.tables import read_table
 PEOPLE_SCHEMA = StructType([StructField("age", IntegerType()), StructField("name", StringType())])
 
 
-def load_people(spark: SparkSession, lines: DataFrame, schema: StructType | None = None,
-                folder: str | None = None) -> tuple[DataFrame, DataFrame]:
+def load_people(spark: SparkSession, lines: DataFrame, schema: StructType | None = None) -> tuple[DataFrame, DataFrame]:
     """``(people, rejects)`` from JSON lines, under ``schema`` or an inferred one."""
     if schema is None:
-        schema = infer_schema(spark, lines, "line", folder or fresh_folder(spark, "people-json"))
+        schema = infer_schema(lines, "line")
     return parse_lines(lines, "line_no", "line", schema)
 
 

@@ -21,10 +21,9 @@ TOTALS_SCHEMA = StructType([StructField("user_handle", StringType()), StructFiel
 
 def audience(feed: DataFrame) -> DataFrame:
     """Valid messages with their author, UTC hour, number of hashtags, and follower count where it is a whole JSON number."""
-    followers = F.try_variant_get(F.try_parse_json("payload"), "$.user.followers", "variant")
-    whole = F.when(F.schema_of_variant(followers) == "BIGINT", F.try_variant_get(followers, "$", "bigint"))
+    whole = F.when(F.schema_of_variant("followers") == "BIGINT", F.try_variant_get("followers", "$", "bigint"))
     seconds = F.unix_seconds("created_at")
-    return parse_payloads(feed, "post_id", "user_handle", "created_at", "payload").where(is_valid()).select(
+    return parse_payloads(feed, "post_id", "user_handle", "created_at", followers="user.followers").where(is_valid()).select(
         "post_id", "user_handle", F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))).alias("hour_start"),
         F.size(hashtags("text")).cast("long").alias("n_tags"), whole.alias("followers"))
 
