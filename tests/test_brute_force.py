@@ -124,3 +124,35 @@ def test_derived_ages_and_records_match_python(spark):
             got = derived[no]
             assert (got.age_renamed, got.double_age, got.add_one_age, got.half_age) == want
             assert records[no] == {"age": a, "name": row.name}
+
+
+def test_clean_sales_merges_spellings(spark):
+    from tessera.plans.clean import clean_sales
+
+    rows = [(1, " Acme ", "Ann", 2.0), (2, "ACME", None, None), (3, "Acme", " ", float("nan")), (4, "acme  ", "Bo", float("inf")), (5, "  ", "", None), (6, None, "Cy", 4.0), (7, "ACME", "x", 3.0)]
+    clean, empty = clean_sales(spark.createDataFrame(rows, "sale_id long, company string, person string, amount double"))
+    assert sorted(map(tuple, clean.collect()), key=lambda r: r[0]) == [
+        (1, "ACME", "Ann", 2.0), (2, "ACME", "No Name", 3.0), (3, "ACME", "No Name", 3.0), (4, "ACME", "Bo", 3.0), (6, None, "Cy", 4.0), (7, "ACME", "x", 3.0)]
+    assert [r.sale_id for r in empty.collect()] == [5]
+
+
+def test_backtest_equals_a_plain_loop(spark):
+    import random
+    from datetime import date, timedelta
+
+    import pytest
+
+    from tessera.plans.backtest import crossover_backtest
+
+    draw, prices = random.Random(5), [10.0]
+    for _ in range(60):
+        prices.append(prices[-1] * draw.choice([0.9, 1.0, 1.12]))
+    rows = [("a", date(2020, 1, 1) + timedelta(i), p) for i, p in enumerate(prices)]
+    rows += rows[:9] + [("a", date(2021, 1, 1), None), ("b", date(2020, 1, 1), 1.0), ("c", date(2020, 1, 1), -1.0)]
+    got = {r.ticker: tuple(r)[1:] for r in crossover_backtest(spark.createDataFrame(rows, "ticker string, bar_date date, adj_close double"), 3, 8).collect()}
+    on = [i >= 7 and sum(prices[i - 2:i + 1]) / 3 > 1.000000001 * sum(prices[i - 7:i + 1]) / 8 for i in range(len(prices))]
+    growth = 1.0
+    for i in range(8, len(prices)):
+        growth *= prices[i] / prices[i - 1] if on[i - 1] else 1
+    assert got["a"] == pytest.approx((sum(b and not a for a, b in zip([False, *on], on)), growth, prices[-1] / prices[7]))
+    assert got["b"] == got["c"] == (0, None, None)
