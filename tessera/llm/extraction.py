@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import chain, islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -24,6 +25,7 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 BLOCKS = {"html", "body", "main", "article", "section", "div", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd",
           "blockquote", "pre", "figure", "figcaption", "address", "details", "summary", "fieldset", "center", "hgroup", "search",
           "table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th", "hr"} | DROPPED
+NEAR = 32  # elements around a block that it passes points to
 # What a start tag closes if it is still open, and the elements beyond which it does not look.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
           "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tbody": ({"thead", "tbody"}, {"table"}), "tfoot": ({"tbody"}, {"table"})}
@@ -43,8 +45,18 @@ class Element:
     score: float = 0.0
     chars: int = 0
     link_chars: int = 0
+    points: float = 0.0
+    plain: int = 0
+    kept: bool = False
     children: list[Element] = field(default_factory=list)
 
+    def below(self) -> list[Element]:
+        """This element and all in it, each after the one that holds it."""
+        order = [self]
+        for e in order:
+            order += e.children
+        return order
+
     def ancestors(self) -> Iterator[Element]:
         at = self.parent
         while at:
@@ -77,20 +89,26 @@ def _drop_surroundings(root: Element, blocks: list[tuple[Element, str, int]]) ->
     Such an element stays if it holds an article, or if those of its name hold half
     of the text, links aside, of the article around them or of a page without one.
     """
-    plain: Counter[int] = Counter()
     for element, text, link_chars in blocks:
-        for e in (element, *element.ancestors()):
-            plain[id(e)] += len(text) - link_chars
+        element.plain += len(text) - link_chars
+    for e in reversed(root.below()[1:]):
+        e.parent.plain += e.plain
     order = [(root, root)]  # with the article around each element, or else the root
     for e, within in order:
         order += [(c, e if e.tag == "article" else within) for c in e.children]
-    holders = {id(up) for e, _ in order if e.tag == "article" and not e.around and plain[id(e)] for up in (e, *e.ancestors())}
+    holders: set[int] = set()
+    for e, _ in order:
+        if e.tag == "article" and not e.around and e.plain:
+            for up in (e, *e.ancestors()):
+                if id(up) in holders:
+                    break
+                holders.add(id(up))
     named: Counter[tuple[int, str]] = Counter()
     for e, within in order:
         if e.around:
-            named[id(within), e.around] += plain[id(e)]
+            named[id(within), e.around] += e.plain
     for e, within in order[1:]:
-        small = 2 * named[id(within), e.around] < plain[id(within)] or within is root and bool(holders)
+        small = 2 * named[id(within), e.around] < within.plain or within is root and bool(holders)
         e.dropped = e.dropped or e.parent.dropped or bool(e.around) and small and id(e) not in holders
     return [b for b in blocks if not b[0].dropped]
 
@@ -117,6 +135,7 @@ def parse(html: str) -> tuple[Element, list[tuple[Element, str, int]]]:
     root = at = Element("", None, False)
     blocks: list[tuple[Element, str, int]] = []
     parts: list[str] = []
+    is_open: Counter[str] = Counter()
     link, link_chars, place = 0, 0, 0
     skipped: Skipped | None = None
 
@@ -140,11 +159,17 @@ def parse(html: str) -> tuple[Element, list[tuple[Element, str, int]]]:
         """Leave every element below the parent of ``until``."""
         nonlocal at, link
         end_block()
-        at, link = until.parent, 0
+        while at is not until.parent:
+            is_open[at.tag] -= 1
+            at = at.parent
+        link = 0
 
-    while m := TAG.search(html, place):
+    last = html.rfind(">") + 1  # no tag ends after it
+    while place < last and (m := TAG.search(html, place, last)):
         add(html[place:m.start()])
         place = m.end()
+        if m[0].startswith("<!--") and not m[0].endswith("-->"):
+            place = len(html)
         closing, tag, attributes = (m[1], m[2], m[3]) if m[2] else (m[4], m[5], m[6])
         if tag is None:
             continue
@@ -169,7 +194,7 @@ def parse(html: str) -> tuple[Element, list[tuple[Element, str, int]]]:
             parts.append(" ")
         elif tag in BLOCKS:
             if closing:
-                opened = at if at.tag == tag else next((e for e in at.ancestors() if e.tag == tag), None)
+                opened = None if not is_open[tag] else at if at.tag == tag else next((e for e in at.ancestors() if e.tag == tag), None)
                 if opened:
                     close(opened)
                 else:
@@ -190,6 +215,7 @@ def parse(html: str) -> tuple[Element, list[tuple[Element, str, int]]]:
                 child = Element(tag, at, at.dropped or never, around)
                 at.children.append(child)
                 at = child
+                is_open[tag] += 1
     add(html[place:])
     end_block()
     return root, blocks
@@ -200,29 +226,43 @@ def main_text(html: str | None) -> str:
 
     Every block passes points for its length and commas to the elements around
     it, fewer the farther they are, though an ``article`` element gets them whole.
-    The element with the most points after its share of link text is taken off
-    holds the article; its siblings are parts of it unless they are mostly links.
+    The element with the most points after its share of link text is taken off is
+    in the article.  What stands beside it and beside the elements around it, up to
+    an ``article`` element, is part of it too unless it is mostly links.
     """
     root, blocks = parse(html or "")
     blocks = _drop_surroundings(root, blocks)
+    if not blocks:
+        return ""
     for element, text, link_chars in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         holder = element if element.tag not in ("p", "pre", "blockquote") and not re.fullmatch("h[1-6]", element.tag) else element.parent
+        element.chars += len(text)
+        element.link_chars += link_chars
+        element.points += points
         element.score += points if holder is not element else 0
-        for e in (element, *element.ancestors()):
-            e.chars += len(text)
-            e.link_chars += link_chars
-        for distance, e in enumerate((holder, *holder.ancestors()), 1):
-            e.score += points if e.tag == "article" else points / distance
-    seen = {id(e): e for element, _, _ in blocks for e in (element, *element.ancestors()) if e.tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6")}
-    if not seen:
-        return ""
-    best = max(seen.values(), key=Element.worth)
-    kept = {id(best)}
-    for other in best.parent.children if best.parent else ():
-        if not other.dropped and other.link_density() < 0.5:
-            kept.add(id(other))
-    return "\n".join(text for element, text, _ in blocks if any(id(e) in kept for e in (element, *element.ancestors())))
+        for distance, e in enumerate(islice(chain([holder], holder.ancestors()), NEAR), 1):
+            e.score += points / distance
+    order = root.below()
+    for e in reversed(order[1:]):
+        e.parent.chars += e.chars
+        e.parent.link_chars += e.link_chars
+        e.parent.points += e.points
+    for e in order:
+        e.score = e.points if e.tag == "article" else e.score
+    best = at = max((e for e in order if e.chars and e.tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6")), key=Element.worth)
+    best.kept = True
+    path: set[int] = set()
+    while at.parent:
+        for other in at.parent.children:
+            other.kept = other.kept or not other.dropped and other is not at and other.link_density() < 0.5
+        if at.tag == "article":
+            break
+        at = at.parent
+        path.add(id(at))
+    for e in order[1:]:
+        e.kept = e.kept or e.parent.kept
+    return "\n".join(text for element, text, _ in blocks if element.kept or id(element) in path)
 
 
 def extracted(pages: DataFrame) -> DataFrame:

@@ -99,7 +99,7 @@ def mixing_plan(sized: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: int = MAX_COPIES, seed: int = 0) -> DataFrame:
-    """The columns of ``docs`` and a struct ``mix``: ``size``, ``source_size``, ``target`` and ``copies``.
+    """Each row of ``docs`` as a struct ``doc``, and a struct ``mix``: ``size``, ``source_size``, ``target`` and ``copies``.
 
     ``copies`` is how often the mix holds the document, at most ``max_copies``.
     Reruns agree for the same seed.  Rows without a source form a source of
@@ -110,7 +110,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: int = M
     own = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs["source"].alias("source"),
                       word_count(docs["text"]).alias("size"), _draw(docs, seed).alias("draw"))
     plan = mixing_plan(stored(own.select("source", "size", "draw"), "sizes"), weights, max_copies)
-    return _copied(own, plan).select("doc.*", F.struct("size", "source_size", "target", "copies").alias("mix"))
+    return _copied(own, plan).select("doc", F.struct("size", "source_size", "target", "copies").alias("mix"))
 
 
 def _copied(own: DataFrame, plan: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def _copied(own: DataFrame, plan: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents that the mix holds, with ``copies`` as one more column (replacing one of that name)."""
     mixed = mix(docs).where("mix.copies > 0")
-    return mixed.select(*[c for c in docs.columns if c != "copies"], F.col("mix.copies").alias("copies"))
+    return mixed.select(*[f"doc.`{c}`" for c in docs.columns if c != "copies"], F.col("mix.copies").alias("copies"))
 
 
 def source_mix(docs: DataFrame) -> DataFrame:

@@ -19,9 +19,19 @@ from tessera.llm.common import stored
 from tessera.sources.tables import read_table
 
 TITLES = {"f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Signora", "Госпожа", "г-жа"),
-          "m": ("Mr", "Herr", "Monsieur", "Señor", "Signor", "Господин", "г-н")}
-GIVEN_NAMES = {"f": ("Maria", "Julia", "Sophie", "Hannah", "Laura", "Katharina", "Isabel", "Charlotte", "Emily", "Olga", "Мария", "Ольга", "Анна"),
-               "m": ("Thomas", "Michael", "David", "Peter", "Pablo", "Jürgen", "François", "James", "William", "Dmitri", "Иван", "Дмитрий", "Пётр")}
+          "m": ("Mr", "Herr", "Monsieur", "Señor", "Signor", "Господин", "г-н"),
+          "": ("Dr", "Doctor", "Prof", "Professor", "Доктор", "Профессор")}
+GIVEN_NAMES = {
+    "f": tuple("""Alice Amanda Amy Andrea Angela Anna Anne Ashley Barbara Betty Brenda Carmen Carol Caroline Catherine Charlotte Christina Christine Claudia
+        Cynthia Deborah Diana Donna Dorothy Elena Elizabeth Emily Emma Eva Fatima Hannah Heather Helen Isabel Isabella Jennifer Jessica Joanna Julia Julie
+        Karen Katharina Katherine Kathleen Kimberly Laura Linda Lisa Lucia Margaret Maria Marie Martha Mary Melissa Michelle Monika Nancy Natalie Nicole
+        Olga Olivia Pamela Patricia Petra Rachel Rebecca Ruth Sabine Samantha Sandra Sarah Sharon Silvia Sofia Sophie Stephanie Susan Ursula Victoria
+        Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна""".split()),
+    "m": tuple("""Adam Ahmed Alexander Andreas Andrew Anthony Antonio Benjamin Brian Carlos Charles Christian Christopher Daniel David Dmitri Donald Edward Eric
+        Francisco François Frank George Gregory Hans Heinrich Henry Jacob James Javier Jason Jeffrey Joseph José John Jonathan Juan Jürgen Kenneth Kevin Klaus
+        Larry Louis Luis Manuel Martin Matthew Michael Miguel Mohammed Nicholas Oliver Pablo Patrick Paul Pedro Peter Philippe Pierre Richard Robert Ronald
+        Ryan Samuel Scott Sebastian Stefan Stephen Steven Thomas Timothy Walter Werner William Wolfgang
+        Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Пётр Сергей""".split())}
 # Syllables to build names from, and the letters that end a woman's and a man's given name, by script.
 SCRIPTS = {"latin": (("ba", "de", "fi", "go", "ka", "le", "mi", "no", "ra", "se", "ti", "vo", "lu", "za", "pe", "ri"), {"f": "a", "m": "n", "": "ck"}),
            "cyrillic": (("ба", "де", "фи", "го", "ка", "ле", "ми", "но", "ра", "се", "ти", "во", "лу", "за", "пе", "ри"), {"f": "я", "m": "н", "": "ко"})}
@@ -32,7 +42,8 @@ NAME = re.compile(rf"(?<!\w){_name}")
 PERSON = re.compile(rf"(?<!\w)(?:(?P<title>{_any(TITLES)})\.?[ ](?P<rest>{_name}(?:[ ]{_name})?)|(?P<given>{_any(GIVEN_NAMES)})[ ](?P<last>{_name}))")
 EMAIL = re.compile(r"[\w.+%-]*\w@\w[\w-]*(?:\.[\w-]*\w)+")
 # Quick looks that spare most texts the slower patterns.
-DIGIT, NAME_CUE = re.compile(r"\d"), re.compile(f"{_any(TITLES)}|{_any(GIVEN_NAMES)}")
+DIGIT, LETTERS = re.compile(r"\d"), re.compile(r"[^\W\d_]+")
+NAME_CUES = {LETTERS.match(x)[0] for table in (TITLES, GIVEN_NAMES) for names in table.values() for x in names}
 SECRET_CUES = ("token", "secret", "api", "passw")
 SECRET = re.compile(r"(?i)(?<![a-z])(?:token|secret|api[_-]?key|password|passwd)[\"']?\s*[:=]\s*[\"']?(?P<value>[\w/+.-]{8,}=*)")
 NUMBER = re.compile(
@@ -40,7 +51,7 @@ NUMBER = re.compile(
     r"|(?P<iban>[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b)"
     r"|(?P<card>\d{4}([ -]?)\d{4}\4\d{4}\4\d{1,7}(?!\w))"
     r"|(?P<ssn>\d{3}-\d{2}-\d{4}(?![\w-]))"
-    r"|(?P<phone>(?:\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?|\(\d{3}\)[ .-]?|\d{3}[.-](?=\d{3}[.-]\d{4}))\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\w)))")
+    r"|(?P<phone>(?:\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?|\(\d{3}\)[ .-]?|\d{3}[ .-](?=\d{3}[ .-]\d{4}(?!\w)))\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\w)))")
 
 
 def entities(text: str) -> list[tuple[int, int, str, str]]:
@@ -58,7 +69,7 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
     small = text.lower()
     if any(cue in small for cue in SECRET_CUES):
         found += [(*m.span("value"), "secret", m["value"]) for m in SECRET.finditer(text)]
-    for m in PERSON.finditer(text) if NAME_CUE.search(text) else ():
+    for m in () if NAME_CUES.isdisjoint(LETTERS.findall(text)) else PERSON.finditer(text):
         gender = next((g for g in "fm" if (m["title"] or "") in TITLES[g] or (m["given"] or "") in GIVEN_NAMES[g]), "")
         part = "rest" if m["title"] else "given"
         names = [(m.start(part) + n.start(), n[0]) for n in re.finditer(r"\S+", m[0][m.start(part) - m.start():])]
@@ -122,6 +133,7 @@ def _luhn(digits: str) -> int:
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The replacement of a canonical value; each ``attempt`` gives another, and later ones a little longer."""
     draw, longer = _draws(key, kind, value, attempt), attempt // 8
+    more = "0" * longer  # a format may have no free values left
     if kind == "email":
         local, _, domain = value.partition("@")
         host = _draws(key, "domain", domain)
@@ -129,23 +141,23 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         name = "".join(syllables[next(host) % 16] for _ in range(4))
         return f"{_alike(local + 'x' * longer, draw)}@{name}.example"
     if kind == "ip":
-        return ".".join(str(1 + next(draw) % 254) for _ in range(4))
+        return ".".join(str(1 + next(draw) % 254) for _ in range(4 + longer // 4))
     if kind == "phone":
         fixed = 0 if value[0] != "+" else 2 if value[1] in "17" else 3
-        return value[:fixed] + _alike(value[fixed:], draw)
+        return value[:fixed] + _alike(value[fixed:] + more, draw)
     if kind == "card":
-        new = str(1 + next(draw) % 9) + _alike(value[1:-1], draw)
+        new = str(1 + next(draw) % 9) + _alike(value[1:-1] + more, draw)
         valid = next(d for d in "0123456789" if _luhn(new + d) == 0)
         return new + (valid if _luhn(value) == 0 else str((int(valid) + 1 + next(draw) % 9) % 10))
     if kind == "iban":
-        body = _alike(value[4:], draw)
+        body = _alike(value[4:] + more, draw)
         rest = int("".join(str(int(c, 36)) for c in body + value[:2] + "00")) % 97
         return f"{value[:2]}{98 - rest:02d}{body}"
     if kind == "surname" or kind.startswith("given-"):
         syllables, endings = SCRIPTS["cyrillic" if re.search("[а-яё]", value) else "latin"]
         length = 2 + next(draw) % 2 + longer
         return "".join(syllables[next(draw) % 16] for _ in range(length)) + endings[kind[6:] if kind != "surname" else ""]
-    return _alike(value, draw)
+    return _alike(value + more, draw)
 
 
 def in_format(kind: str, new: str, spelling: str) -> str:
@@ -179,8 +191,8 @@ def _assigned(values: DataFrame, key: bytes) -> DataFrame:
                        .union(retry.withColumn("surrogate", draw("kind", "value", "attempt"))), "surrogates")
 
 
-def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
-    """The documents with their entities replaced in ``text``, and ``n_replaced`` (replacing a column of that name).
+def with_surrogates(docs: DataFrame, key: str, counted: bool = True) -> DataFrame:
+    """The documents with their entities replaced in ``text``, and, if ``counted``, ``n_replaced`` (replacing a column of that name).
 
     One pass lists the entities; their surrogates are checked against each
     other and against the real values; a second pass writes the texts.  Only the
@@ -219,8 +231,8 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
 
     own = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), key_of_text.alias("at"))
     done = own.join(stored(retried, "attempts"), "at", "left").select("doc", replace("doc.text", "attempts").alias("new"))
-    kept = [F.col("new.text").alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns if c != "n_replaced"]
-    return done.select(*kept, F.col("new.n").alias("n_replaced"))
+    kept = [F.col("new.text").alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns if not counted or c != "n_replaced"]
+    return done.select(*kept, *[F.col("new.n").alias("n_replaced")] * counted)
 
 
 def surrogates_job(spark: SparkSession, data_dir: str, key: str = "tessera") -> DataFrame:

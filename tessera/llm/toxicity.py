@@ -155,7 +155,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, terms: Mapping[str, Sequence
 
 
 def toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
-    """The columns of ``docs`` and a struct ``verdict``: a probability for each category and ``rejected``.
+    """Each row of ``docs`` as a struct ``doc``, and a struct ``verdict``: a probability for each category and ``rejected``.
 
     Whole texts are read; a null or empty text has no words, and repeated rows
     score alike.
@@ -168,12 +168,17 @@ def toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
         p = model.value.probabilities(texts.tolist())
         return pd.DataFrame(p, columns=model.value.categories).assign(rejected=p[:, -1] > model.value.threshold)
 
-    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), score(docs["text"]).alias("verdict")).select("doc.*", "verdict")
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), score(docs["text"]).alias("verdict"))
+
+
+def drop_toxic(docs: DataFrame, chain: Chain) -> DataFrame:
+    """The documents that the chain does not reject."""
+    return toxicity(docs, chain).where(~F.col("verdict.rejected")).select("doc.*")
 
 
 def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of each toxicity category for every document, and whether it counts as toxic."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = toxicity(docs, train_chain(docs, read_table(spark, data_dir, "labels")))
-    return scored.select("doc_id", F.col("verdict.rejected").alias("toxic"),
+    return scored.select("doc.doc_id", F.col("verdict.rejected").alias("toxic"),
                          *[F.col(f"verdict.{c}").alias(f"p_{c}") for c in [*CATEGORY_TERMS, LABEL]])

@@ -114,7 +114,7 @@ def test_toxicity_on_held_out_rows(spark):
     docs = spark.createDataFrame([(i, t) for i, t, _ in rows] + [(None, None), (9000, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(i, y) for i, _, y in rows if i % 2] + [(i, y) for i, _, y in rows if i % 4 == 0] + [(3, None), (77777, 1)], "doc_id long, toxic int")
     chain = toxicity.train_chain(docs, labels)
-    got = {r.doc_id: r.verdict for r in toxicity.toxicity(docs, chain).collect()}
+    got = {r.doc.doc_id: r.verdict for r in toxicity.toxicity(docs, chain).collect()}
     held_out = [(got[i].rejected, bool(y)) for i, _, y in rows if i % 4 == 2]
     assert sum(a == b for a, b in held_out) / len(held_out) > 0.97
     assert not got[None].rejected and not got[9000].rejected

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import time
 
 import pytest
 
@@ -60,6 +61,10 @@ def test_damaged_files_lose_only_the_damaged_records(spark, tmp_path):
     ("<article><div class=widget-container><p>One.</p></div><div class=widget-container><p>Two.</p></div><div class=ad>Buy</div></article>", "One.\nTwo."),
     ("<main><h1>Title</h1><section>" + "<p>One, two, three.</p>" * 9 + "</section><section><p>The end.</p></section><div><a href=x>More</a></div></main>",
      "\n".join(["Title", *["One, two, three."] * 9, "The end."])),
+    ("<div><div class=row><div><p>One, two, three, four.</p><p>More, and more.</p></div><div><p>Beside.</p></div></div><div class=row><div><p>Second row.</p></div></div></div>",
+     "One, two, three, four.\nMore, and more.\nBeside.\nSecond row."),
+    ("<body><div><h1>Boxed title</h1></div><div><div><p>One, two, three.</p></div></div><div><a href=x>More</a></div></body>", "Boxed title\nOne, two, three."),
+    ("<p>text</p><!-- never > closed <p>no</p", "text"),
     ("<article><p>a <noscript><div>no script</div></noscript>b</noscript> c</p></article>", "a b c")])
 def test_main_text(html, text):
     assert main_text(html) == text
@@ -71,3 +76,10 @@ def test_whole_long_pages_are_read(spark):
     got = {r.page_id: r for r in extracted(df).collect()}
     assert got[1].text.count("\n") == 19_999 and got[1].n_chars == len(got[1].text) and got[2].text == "" and got[2].n_chars == 0
     assert extracted(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("html, size", [("a <b " * 200_000, 999_999), ("<div>x" * 20_000, 39_999), ("<div>" * 20_000 + "x", 1), ("</p></div><p>x" * 20_000, 39_999), ("<a \"" * 200_000 + ">x", 1)])
+def test_broken_pages_take_little_time(html, size):
+    began = time.process_time()
+    assert len(main_text(html)) == size
+    assert time.process_time() - began < 10
