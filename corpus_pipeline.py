@@ -9,19 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tessera.llm import toxicity
 from tessera.llm.common import stored
 from tessera.llm.decontamination import drop_contaminated
 from tessera.llm.mixing import mixed_documents
 from tessera.llm.simhash import drop_near_duplicates
 from tessera.llm.surrogates import with_surrogates
-from tessera.llm.toxicity import toxicity, train_chain
 from tessera.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity chain does not reject; it is trained on the labelled ones."""
-    scored = toxicity(docs, train_chain(docs, read_table(spark, sf_dir, "labels")))
-    return scored.where(~F.col("verdict.rejected")).select(*docs.columns)
+    return toxicity.drop_toxic(docs, toxicity.train_chain(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +35,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data and secrets, and their new lengths."""
-    replaced = with_surrogates(docs, key="tessera")
+    replaced = with_surrogates(docs, key="tessera", counted=False)
     return replaced.select(*[F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
 
 
