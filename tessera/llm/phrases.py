@@ -29,7 +29,7 @@ LONGEST = 4  # words of a phrase
 _BREAK = b"\xff"  # occurs in no UTF-8 text
 # Lower-cases A-Z and puts a break where a piece of text ends.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + _BREAK * 10)
-_TEXT_AT_ONCE, _HELD, _NAMES = 1 << 20, 2_000_000, 300_000
+_TEXT_AT_ONCE, _HELD, _NAMES = 1 << 19, 1_000_000, 150_000
 COUNTS = "lang string, phrase string, words int, a long"
 
 
@@ -66,12 +66,13 @@ def longer_keys(keys: np.ndarray, last: np.ndarray) -> np.ndarray:
 
 def word_runs(batches: Iterator[pa.RecordBatch], words: Words) -> Iterator[np.ndarray]:
     """The numbers of the words in all texts, a few megabytes at a time, with breaks between pieces."""
-    for batch in batches:
-        langs = batch["lang"].dictionary_encode()
-        for number, lang in enumerate(langs.dictionary.to_pylist()):
-            texts = batch["text"].filter(pc.equal(langs.indices, number))
-            for begin in range(0, len(texts), 200):
-                data, at = _BREAK.join(texts.slice(begin, 200).cast(pa.binary()).to_pylist()).translate(_PLAIN), 0
+    for whole in batches:
+        for begin in range(0, len(whole), 500):
+            batch = whole.slice(begin, 500)
+            langs = batch["lang"].dictionary_encode()
+            for number, lang in enumerate(langs.dictionary.to_pylist()):
+                texts = batch["text"].filter(pc.equal(langs.indices, number)).cast(pa.binary()).to_pylist()
+                data, at = _BREAK.join(texts).translate(_PLAIN), 0
                 while at < len(data):
                     end = data.find(_BREAK, at + _TEXT_AT_ONCE)
                     end = len(data) if end < 0 else end
