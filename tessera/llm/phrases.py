@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -89,20 +90,26 @@ def phrase_keys(docs: DataFrame, least: int, proposed: Broadcast | None = None)
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, held, size = Words(), [], 0
+        seen = np.zeros(1, np.int64)  # by word; longer phrases are too many to number
         for found in word_runs(batches, words):
-            for keys, counted in levels(words.keys[found], found > 0, proposed and proposed.value):
+            now = np.bincount(found, minlength=len(words.names))
+            now[:len(seen)] += seen
+            seen = now
+            for keys, counted in islice(levels(words.keys[found], found > 0, proposed and proposed.value), 1, None):
                 held.append(keys[counted])
                 size += len(held[-1])
             if size > _HELD:
-                yield from summed(held)
+                yield from table(*np.unique(np.concatenate(held), return_counts=True))
                 held, size = [], 0
             if len(words.names) > _NAMES:
+                yield from table(words.keys[1:], seen[1:])
                 words.forget()
+                seen = np.zeros(1, np.int64)
+        yield from table(words.keys[1:], seen[1:])
         if held:
-            yield from summed(held)
+            yield from table(*np.unique(np.concatenate(held), return_counts=True))
 
-    def summed(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        keys, n = np.unique(np.concatenate(held), return_counts=True)
+    def table(keys: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield from pa.table({"key": keys.view(np.int64), "n": n}).to_batches(100_000)
 
     return docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("key")
@@ -167,14 +174,14 @@ def frequent_phrases(docs: DataFrame, least: int = 30, sample: int = 8) -> DataF
     """``lang, phrase, words, a``: phrases of up to four words that occur ``least`` times or more in a language.
 
     The empty phrase has the number of all words.  One in ``sample`` documents
-    proposes phrases, at half the share of ``least`` that it should hold.  What
-    it misses is never lost.
+    proposes phrases, at three quarters of the share of ``least`` that it should
+    hold.  What it misses is never lost.
     """
     context = docs.sparkSession.sparkContext
     texts = docs.select("doc_id", F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     part = texts.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(sample)) == 0) if sample > 1 else texts
     texts, part = texts.drop("doc_id"), part.drop("doc_id")
-    proposed = context.broadcast(key_filter(phrase_keys(part, math.ceil(least / sample / 2))))
+    proposed = context.broadcast(key_filter(phrase_keys(part, math.ceil(0.75 * least / sample))))
     frequent = context.broadcast(key_filter(phrase_keys(texts, least, proposed)))
     return stored(phrase_counts(texts, proposed, frequent).where((F.col("a") >= least) | (F.col("words") == 0)), "phrases")
 
