@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
@@ -32,6 +33,7 @@ ENDINGS = 256
 KNOWN_WORDS = 300_000
 OWN_COUNT = 100  # a word seen this often has vectors of its own
 DIMENSIONS, NOISE = 24, 10
+GROUP, BLOCK = 64, 8  # words, and classes, whose neighbours share a row
 PRIOR = 2.0
 FOLDS, HELD_OUT_FOLD = 7, 2
 END = b""  # the token after a text's last word, and the context of its first
@@ -91,19 +93,20 @@ def word_keys(words: Iterable[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
 
 
-def neighbours(docs: DataFrame, classes: Classes, frequent: Broadcast) -> DataFrame:
-    """``word, other, n``: the classes after each word and, from ``classes.size`` on, before it, as packed numbers.
+def neighbours(docs: DataFrame, classes: Classes, frequent: Broadcast, groups: int) -> DataFrame:
+    """``part, words, sizes, other``: the classes after each word and, from ``classes.size`` on, before it, as packed numbers.
 
-    The end token stands before a text's first word.  Rows named by a space and a
-    number are for whole classes, have only what comes after, and count it in
-    ``n``; the others repeat a class as often as it occurs.  Of the words in classes
-    of several only ``frequent`` ones have rows, one for each task that met them.
+    The end token stands before a text's first word.  Of the words in classes of
+    several only ``frequent`` ones are there.  They are dealt to ``groups`` by a hash,
+    and a row holds what a task met of one group: ``other`` repeats a class as often
+    as it occurs, and ``sizes`` tells how many of its numbers are each word's.  Rows of
+    negative parts are for blocks of whole classes: how often each class comes after them.
     """
     size, heads = classes.size, classes.heads
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros(size * size, np.int64)
-        codes: dict[bytes, int] = {}  # class of a word, plus ``size`` times its number if it has a row
+        codes: dict[bytes, int] = {}  # class of a word, plus ``size`` times its number if its neighbours are listed
         names: list[bytes] = []
         keys: list[np.ndarray] = []
         held = 0
@@ -124,60 +127,72 @@ def neighbours(docs: DataFrame, classes: Classes, frequent: Broadcast) -> DataFr
                 keys += [at + after[own], at + size + before[own]]
                 held += 2 * len(own)
                 if held > 8 * _FLUSH or len(codes) > _FLUSH:
-                    yield table(names, np.sort(np.concatenate(keys)), 2 * size)
+                    if held:
+                        yield listed(names, np.concatenate(keys))
                     codes, names, keys, held = {}, [], [], 0
         if held:
-            yield table(names, np.sort(np.concatenate(keys)), 2 * size)
-        seen = np.flatnonzero(pairs)
-        yield table([b" %d" % i for i in range(size)], seen, size, pairs[seen])
+            yield listed(names, np.concatenate(keys))
+        blocks = [pairs[i:i + BLOCK * size].tobytes() for i in range(0, len(pairs), BLOCK * size)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(-len(blocks), 0), pa.int32()), pa.nulls(len(blocks), pa.list_(pa.string())),
+                                          pa.nulls(len(blocks), pa.list_(pa.int32())), pa.array(blocks, pa.binary())], ["part", "words", "sizes", "other"])
 
-    def table(names: list[bytes], keys: np.ndarray, width: int, n: np.ndarray | None = None) -> pa.RecordBatch:
-        starts = np.searchsorted(keys, np.arange(len(names) + 1) * width)
+    def listed(names: list[bytes], keys: np.ndarray) -> pa.RecordBatch:
+        group = (word_keys(names) % np.uint64(groups)).astype(np.int32)
+        order = np.argsort(group, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        word, other = np.divmod(keys, 2 * size)
+        keys = np.sort(place[word] * (2 * size) + other)
+        starts = np.searchsorted(keys, np.arange(len(names) + 1) * (2 * size))
+        parts, first = np.unique(group[order], return_index=True)
+        first = np.append(first, len(names))
+        lists = lambda values: pa.ListArray.from_arrays(pa.array(first, pa.int32()), values)
+        packed = pa.Array.from_buffers(pa.binary(), len(parts), [None, pa.py_buffer((starts[first] * 2).astype(np.int32)), pa.py_buffer((keys % (2 * size)).astype(np.uint16))])
+        return pa.RecordBatch.from_arrays([pa.array(parts), lists(pa.array([names[i].decode() for i in order], pa.string())),
+                                           lists(pa.array(np.diff(starts), pa.int32())), packed], ["part", "words", "sizes", "other"])
 
-        def packed(values: np.ndarray) -> pa.Array:
-            return pa.Array.from_buffers(pa.binary(), len(names), [None, pa.py_buffer((starts * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+    return docs.select("text").mapInArrow(count, "part int, words array<string>, sizes array<int>, other binary")
 
-        return pa.RecordBatch.from_arrays([pa.array([w.decode() for w in names], pa.string()), packed((keys % width).astype(np.uint16)),
-                                           pa.nulls(len(names), pa.binary()) if n is None else packed(n)], ["word", "other", "n"])
 
-    return docs.select("text").mapInArrow(count, "word string, other binary, n binary")
+def by_part(near: DataFrame) -> DataFrame:
+    return near.repartition("part").sortWithinPartitions("part")
+
+
+def rows_of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple]]]:
+    """Each part and its rows, which follow each other."""
+    return groupby((row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))), itemgetter(0))
 
 
 def summed(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[list[str], np.ndarray]]:
-    """Words and what stands beside each, added up over its rows, which follow each other; at most 500 words at a time."""
-    last, total = None, np.zeros(width)
-    for whole in batches:
-        for begin in range(0, len(whole), 500):
-            batch = whole.slice(begin, 500)
-            words = batch["word"].to_pylist()
-            new = [w != before for w, before in zip(words, [last, *words])]
-            row = np.cumsum(new)
-            other, n = (batch[c].to_pylist() for c in ("other", "n"))
-            at = np.repeat(row, [len(o) // 2 for o in other]) * width + np.frombuffer(b"".join(other), np.uint16)
-            weights = None if n[0] is None else np.frombuffer(b"".join(n), np.int64)
-            counts = np.bincount(at, weights, (row[-1] + 1) * width).reshape(-1, width).astype(np.float64)
-            counts[0] += total
-            names = [last, *(w for w, is_new in zip(words, new) if is_new)]
-            last, total = names[-1], counts[-1]
-            if names[0] is None:
-                names, counts = names[1:], counts[1:]
-            if len(names) > 1:
-                yield names[:-1], counts[:-1]
-    if last is not None:
-        yield [last], total[None]
+    """The words of one group after the other, with how often each class stands beside each word."""
+    for _, rows in rows_of_parts(batches):
+        place: dict[str, int] = {}
+        total, waiting, held = np.zeros(0, np.int64), [], 0
+
+        def added() -> np.ndarray:
+            more = np.bincount(np.concatenate(waiting), minlength=len(place) * width)
+            more[:len(total)] += total
+            return more
+
+        for _, words, sizes, other in rows:
+            ids = np.array([place.setdefault(w, len(place)) for w in words])
+            waiting.append(np.repeat(ids * width, sizes) + np.frombuffer(other, np.uint16))
+            held += len(waiting[-1])
+            if held > _FLUSH:
+                total, waiting, held = added(), [], 0
+        yield list(place), (added() if waiting else total).reshape(-1, width)
 
 
 def pair_counts(near: DataFrame, size: int) -> np.ndarray:
     """How often each class follows each other, from the rows of whole classes."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for names, counts in summed(batches, size):
-            yield pa.RecordBatch.from_arrays([pa.array([int(n) for n in names], pa.int32()), pa.array([c.tobytes() for c in counts], pa.binary())], ["class", "n"])
+        for part, rows in rows_of_parts(batches):
+            total = sum(np.frombuffer(n, np.int64) for _, n in rows)
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["part", "n"])
 
-    table = near.where(F.col("word").startswith(" ")).repartition("word").sortWithinPartitions("word").mapInArrow(add, "class int, n binary").toArrow()
-    pairs = np.zeros((size, size))
-    for i, n in zip(table["class"].to_pylist(), table["n"].to_pylist()):
-        pairs[i] = np.frombuffer(n)
-    return pairs
+    table = by_part(near.where("part < 0").select("part", "other")).mapInArrow(add, "part int, n binary").toArrow().sort_by("part")
+    found = np.frombuffer(b"".join(table["n"].to_pylist()), np.int64)
+    return (found if len(found) else np.zeros(size * size)).reshape(size, size).astype(float)
 
 
 def train_classes(pairs: np.ndarray, dimensions: int = DIMENSIONS, noise: int = NOISE, steps: int = 150, rate: float = 0.05) -> list[np.ndarray]:
@@ -258,8 +273,7 @@ def own_vectors(near: DataFrame, classes: Classes, pairs: np.ndarray, params: li
             yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(ids, pa.int32()), pa.array(n[:, 0].astype(np.int64)),
                                               pa.ListArray.from_arrays(starts, pa.array(vectors.ravel()))], ["word", "class", "c", "vectors"])
 
-    rows = near.where(~F.col("word").startswith(" ")).repartition("word").sortWithinPartitions("word")
-    return rows.mapInArrow(learn, "word string, class int, c long, vectors array<float>")
+    return by_part(near.where("part >= 0")).mapInArrow(learn, "word string, class int, c long, vectors array<float>")
 
 
 def class_totals(own: DataFrame, mass: np.ndarray, contexts: np.ndarray) -> np.ndarray:
@@ -302,7 +316,7 @@ def scored(docs: DataFrame) -> DataFrame:
     marked = docs.select("doc_id", "text", is_held_out(docs["doc_id"]).alias("held_out"))
     training = marked.where(~F.col("held_out"))
     counts = stored(word_counts(training), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
+    total, distinct, n_often = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*"), F.count_if(F.col("c") >= OWN_COUNT)).first()
     rarity = F.lit(2**62) - F.col("c")
     cut = k_smallest_threshold(counts, rarity, KNOWN_WORDS)
     table = counts.where(rarity < cut[0]).toArrow() if cut else counts.toArrow()
@@ -327,7 +341,7 @@ def scored(docs: DataFrame) -> DataFrame:
     all_known = cut is None or cut[0] >= 2**62 - OWN_COUNT + 1
     often = counts.where(F.col("c") >= OWN_COUNT).select("word")
     frequent = spark.sparkContext.broadcast(key_filter(often.mapInArrow(keys, "key long")))
-    near = stored(neighbours(training, classes, frequent), "neighbours")
+    near = stored(neighbours(training, classes, frequent, n_often // GROUP + 1), "neighbours")
     pairs = pair_counts(near, classes.size)
     params = train_classes(pairs) if total else [np.zeros((classes.size, DIMENSIONS), np.float32)] * 2 + [np.zeros(classes.size, np.float32)]
     chances = normalised(*params)
