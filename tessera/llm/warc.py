@@ -149,37 +149,40 @@ def _member_at(data: bytes, at: int) -> tuple[bytes, int, str | None]:
 def salvage(data: bytes) -> Iterator[Piece]:
     """Every record of a WARC file that passes its checks, and the byte ranges that hold none.
 
-    Compressed files are read member by member.  After a damaged member the
-    search goes on at the next valid one; records that came out before the
-    damage are kept.  Places inside a member are those of the member.
+    Compressed files are read member by member.  After a failed check the search
+    goes on at the next member or version line, whichever comes first, until one
+    gives a valid record; records that came out before the damage are kept.
+    Places inside a member are those of the member.
     """
-    if data[:2] != GZIP_MAGIC[:2] and VERSION_LINE.match(data):
+    if VERSION_LINE.match(data):
         yield from _plain(data)
         return
-    at, lost = 0, None
+    at, lost, member, line = 0, None, -1, -1
     while at < len(data):
-        if data[at:at + 3] == GZIP_MAGIC:
+        if data.startswith(GZIP_MAGIC, at):
             held, end, problem = _member_at(data, at)
             pieces = list(_plain(held))
-        elif lost is None and VERSION_LINE.search(data, at) and data.find(GZIP_MAGIC, at) < 0:
-            yield from _plain(data)
-            return
+            for p in pieces:
+                p.offset, p.length = at, end - at
         else:
-            pieces, end, problem = [], at, "no member"
+            record = _record_at(data, at)
+            pieces, end, problem = [] if record.problem else [record], at + record.length, record.problem
         whole = [p for p in pieces if p.problem is None]
-        if lost and (whole or problem is None):
+        if lost and whole:
             lost.length = at - lost.offset
             yield lost
             lost = None
-        for p in whole if problem else pieces:
-            p.offset, p.length = at, end - at
-            yield p
+        yield from whole if problem or lost else pieces
         if problem is None:
             at = end
             continue
         lost = lost or Piece(at, 0, problem)
-        following = data.find(GZIP_MAGIC, at + 1)
-        at = following if following >= 0 else len(data)
+        if member <= at:
+            member = data.find(GZIP_MAGIC, at + 1) % (len(data) + 1)  # the end if there is none
+        if line <= at:
+            following = VERSION_LINE.search(data, at + 1)
+            line = following.start() if following else len(data)
+        at = min(member, line)
     if lost:
         lost.length = len(data) - lost.offset
         yield lost

@@ -44,6 +44,9 @@ def test_damaged_files_lose_only_the_damaged_records(spark, tmp_path):
     assert found(b"".join(members)) == ([0, 1, 2, 3, 4], [])
     assert found(b"".join([members[0], bytes(damaged), *members[2:]])) == ([0, 2, 3, 4], [(len(members[0]), len(members[1]))])
     assert found(b"") == ([], []) and found(b"junk")[0] == []
+    # Compressed payloads in a plain file are not its members, even where its first line is damaged.
+    plain = [record(n, gzip.compress(b"page %d" % n, mtime=0)) for n in range(5)]
+    assert found(b"X" + b"".join(plain)[1:]) == ([1, 2, 3, 4], [(0, len(plain[0]))])
     (tmp_path / "a.warc").write_bytes(b"".join(broken))
     assert [(r.offset, r.length) for r in quarantined(read_archives(spark, str(tmp_path))).collect()] == [(start, len(records[2]))]
 
