@@ -26,13 +26,13 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     before, now = None, _checksum(edges)
     while now != before:
         # Each node's minimum is a partial aggregate joined back, so a node with very many
-        # neighbours is never gathered in one task.
+        # neighbours is never gathered in one task.  Both tables grow with the graph, so neither is broadcast.
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        larger = (both.where(F.col("v") > F.col("u")).join(least, "u")
+        larger = (both.where(F.col("v") > F.col("u")).join(least.hint("merge"), "u")
                   .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
         least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = larger.join(least, "u").where(F.col("v") > F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        smaller = larger.join(least.hint("merge"), "u").where(F.col("v") > F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = stored(smaller.union(least.select("u", F.col("m").alias("v"))).distinct(), "component-edges")
         before, now = now, _checksum(edges)
     roots = edges.select("v").distinct()

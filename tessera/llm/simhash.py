@@ -85,6 +85,8 @@ def links_at_three(prints: DataFrame) -> DataFrame:
     equal values, or where the half with an odd number of ones emits its
     one-bit variants; each colliding pair is then verified on all 64 bits.
     ``prints`` has ``fp`` and ``group``; pairs inside a group are not emitted.
+    The planner takes both sides for no larger than ``prints``, so a hint keeps
+    them from being broadcast.
     """
     low = F.lit(0xFFFFFFFF).cast("long")
     halves = prints.select("fp", "group", F.posexplode(F.array(
@@ -96,18 +98,21 @@ def links_at_three(prints: DataFrame) -> DataFrame:
                                    .otherwise(flipped(F.col("value"), F.greatest("bit", F.lit(0)))))
     close = F.bit_count(F.col("fp").bitwiseXOR(F.col("fp2"))) == 3
     once = (F.col("bit") >= 0) | (F.col("fp") < F.col("fp2"))
-    met = halves.alias("h").join(variants.alias("v"), (F.col("h.half") == F.col("v.half")) & (F.col("h.value") == F.col("v.value"))
+    met = halves.alias("h").join(variants.hint("merge").alias("v"), (F.col("h.half") == F.col("v.half")) & (F.col("h.value") == F.col("v.value"))
                                  & (F.col("group") != F.col("group2")) & close & once)
     return met.select(F.least("group", "group2").alias("a"), F.greatest("group", "group2").alias("b")).distinct()
 
 
 def fingerprint_groups(prints: DataFrame) -> DataFrame:
-    """``(fp, root)`` for distinct fingerprints ``fp``: equal roots are linked by steps of three bits or fewer."""
+    """``(fp, root)`` for distinct fingerprints ``fp``: equal roots are linked by steps of three bits or fewer.
+
+    Its tables grow with the fingerprints, so they are joined by shuffles and none passes through the driver.
+    """
     near = connected_components(links_within_two(prints), "a", "b")
-    grouped = stored(prints.join(near, prints.fp == near.node, "left")
+    grouped = stored(prints.join(near.hint("merge"), prints.fp == near.node, "left")
                      .select("fp", F.coalesce("root", "fp").alias("group")), "fingerprint-groups")
     merged = connected_components(links_at_three(grouped), "a", "b")
-    return grouped.join(merged, grouped.group == merged.node, "left").select("fp", F.coalesce("root", "group").alias("root"))
+    return grouped.join(merged.hint("merge"), grouped.group == merged.node, "left").select("fp", F.coalesce("root", "group").alias("root"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -120,9 +125,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """
     marked = stored(docs.select("doc_id", fingerprint(docs["text"], shingle_words).alias("fp")), "fingerprints")
     prints = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    groups = stored(fingerprint_groups(prints.select("fp")).join(prints, "fp"), "groups")
+    groups = stored(fingerprint_groups(prints.select("fp")).join(prints.hint("merge"), "fp"), "groups")
     first = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return marked.join(groups.join(first, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    named = groups.join(first.hint("merge"), "root").select("fp", "component_id")
+    return marked.join(named.hint("merge"), "fp").select("doc_id", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from tessera.llm.components import connected_components
-from tessera.llm.simhash import drop_near_duplicates, fingerprint_groups, near_duplicates, simhash
+from tessera.llm.simhash import drop_near_duplicates, fingerprint_groups, links_at_three, near_duplicates, simhash
 
 
 def groups_of(items, linked):
@@ -62,6 +62,12 @@ def test_links_up_to_three_bits_and_no_further(spark):
     assert groups_of(sorted(prints), lambda a, b: roots[a] == roots[b]) == want
 
 
+def test_fingerprints_are_never_broadcast(spark):
+    prints = spark.createDataFrame([(1, 1), (6, 6)], "fp long, group long")
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (links_at_three(prints), fingerprint_groups(prints.select("fp")))]
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 TEXT = " ".join(f"w{i * 7919 % 1009}" for i in range(400))
 
 
