@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tessera.sources.feed import parse_payloads
 from tessera.sources.jsonlines import infer_schema, parse_lines
-from tessera.streaming import feed, hashtags, lines
+from tessera.streaming import feed, hashtags, lines, sources
 from tests.helpers import assert_same_rows
 
 
@@ -17,6 +17,15 @@ def test_counts_of_many_batches_equal_those_of_the_table(spark, sf001, tmp_path)
     assert_same_rows(lines.stream_word_count_job(spark, sf001, str(tmp_path / "words"), rows_per_batch=700), sf001, lines.STREAM_WORD_COUNT_SQL)
 
 
+def test_number_of_batches_does_not_grow_with_the_table(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(sources, "ROWS_PER_FILE", 200)
+    counts = lines.stream_word_count_job(spark, sf001, str(tmp_path), rows_per_batch=100)
+    assert_same_rows(counts, sf001, lines.STREAM_WORD_COUNT_SQL)
+    written = spark.read.parquet(str(tmp_path / "parts-*/in-order/*")).groupBy(F.input_file_name()).count()
+    assert written.agg(F.max("count")).first()[0] < 400
+    assert spark.read.parquet(str(tmp_path / "counts")).select("batch_id").distinct().count() <= sources.MOST_BATCHES + 1
+
+
 def test_restarted_replay_neither_loses_nor_doubles_rows(spark, sf001, tmp_path):
     for _ in range(2):
         counts = hashtags.stream_hashtag_counts_job(spark, sf001, str(tmp_path / "tags"), rows_per_batch=2500)
