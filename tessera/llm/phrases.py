@@ -30,6 +30,7 @@ LONGEST = 4  # words of a phrase
 _BREAK = b"\xff"  # occurs in no UTF-8 text
 # Lower-cases A-Z and puts a break where a piece of text ends.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + _BREAK * 10)
+PART_BITS = 12  # of a key, for the row that it is packed in; 32 more are kept
 _TEXT_AT_ONCE, _HELD, _NAMES = 1 << 19, 1_000_000, 150_000
 COUNTS = "lang string, phrase string, words int, a long"
 
@@ -86,7 +87,8 @@ def phrase_keys(docs: DataFrame, least: int, proposed: Broadcast | None = None)
 
     Without ``proposed``, all phrases that can still grow are counted.  With it, all
     words are, and longer phrases if those without their last and without their
-    first word are proposed.  Phrases of equal key are counted as one.
+    first word are proposed.  Phrases whose keys begin with the same 44 bits are
+    counted as one, and the other bits of a returned key are 0.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, held, size = Words(), [], 0
@@ -110,9 +112,20 @@ def phrase_keys(docs: DataFrame, least: int, proposed: Broadcast | None = None)
             yield from table(*np.unique(np.concatenate(held), return_counts=True))
 
     def table(keys: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
-        yield from pa.table({"key": keys.view(np.int64), "n": n}).to_batches(100_000)
-
-    return docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("key")
+        order = np.argsort(keys)
+        keys, n = keys[order], n[order]
+        parts, first = np.unique((keys >> np.uint64(64 - PART_BITS)).astype(np.int32), return_index=True)
+        starts = pa.array(np.append(first, len(keys)), pa.int32())
+        rest = (keys >> np.uint64(32 - PART_BITS)).astype(np.uint32).view(np.int32)
+        lists = [pa.ListArray.from_arrays(starts, pa.array(x)) for x in (rest, np.minimum(n, least).astype(np.int32))]
+        yield from pa.table([pa.array(parts), *lists], ["part", "rest", "n"]).to_batches(1000)
+
+    # A row holds what a task counted of one range of keys: it takes less than half the room of a row for each key.
+    packed = docs.mapInArrow(count, "part int, rest array<int>, n array<int>").repartition("part")
+    counts = packed.select("part", F.inline(F.arrays_zip("rest", "n"))).groupBy("part", "rest").agg(F.sum("n").alias("n"))
+    key = F.shiftleft(F.col("part").cast("long"), 64 - PART_BITS).bitwiseOR(
+        F.shiftleft(F.col("rest").cast("long").bitwiseAND(F.lit(0xFFFFFFFF)), 32 - PART_BITS))
+    return counts.where(F.col("n") >= least).select(key.alias("key"))
 
 
 def levels(words: np.ndarray, whole: np.ndarray, proposed: KeyFilter | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -70,3 +70,14 @@ def test_filter_has_every_key_and_few_others(spark):
     held = filters.key_filter(keys, bits=20)
     assert held.has(np.array([r.key for r in keys.collect()], np.int64).view(np.uint64)).all()
     assert held.has(np.random.default_rng(1).integers(0, 2**63, 20000).astype(np.uint64) * np.uint64(2)).mean() < 0.05
+
+
+def test_keys_are_shuffled_in_packed_rows(spark):
+    # Made-up text: 700 words in turn, so there are as many phrases of each length.
+    docs = spark.createDataFrame([("en", " ".join(f"w{i % 700}" for i in range(9000)))] * 4, "lang string, text string")
+    keys = phrases.phrase_keys(docs, 40)
+    plan = keys._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "hashpartitioning(part" in plan
+    found = {r.key & (1 << 64) - 1 for r in keys.collect()}
+    assert len(found) == 3 * 700 and found > {phrases.word_key("en", b"w%d" % i) >> 20 << 20 for i in range(700)}
+    assert phrases.phrase_keys(docs, 60).count() == 0
