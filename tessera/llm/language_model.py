@@ -124,26 +124,32 @@ def neighbours(docs: DataFrame, classes: Classes, frequent: Broadcast, groups: i
                 pairs += np.bincount(ids * size + after, minlength=size * size)
                 own = np.flatnonzero(number)
                 at = (number[own] - 1) * (2 * size)
-                keys += [at + after[own], at + size + before[own]]
+                narrow = np.int32 if len(names) * 2 * size < 2**31 else np.int64
+                keys += [(at + after[own]).astype(narrow), (at + size + before[own]).astype(narrow)]
                 held += 2 * len(own)
                 if held > 8 * _FLUSH or len(codes) > _FLUSH:
                     if held:
-                        yield listed(names, np.concatenate(keys))
+                        yield listed(names, keys)
                     codes, names, keys, held = {}, [], [], 0
         if held:
-            yield listed(names, np.concatenate(keys))
+            yield listed(names, keys)
         blocks = [pairs[i:i + BLOCK * size].tobytes() for i in range(0, len(pairs), BLOCK * size)]
         yield pa.RecordBatch.from_arrays([pa.array(range(-len(blocks), 0), pa.int32()), pa.nulls(len(blocks), pa.list_(pa.string())),
                                           pa.nulls(len(blocks), pa.list_(pa.int32())), pa.array(blocks, pa.binary())], ["part", "words", "sizes", "other"])
 
-    def listed(names: list[bytes], keys: np.ndarray) -> pa.RecordBatch:
+    def listed(names: list[bytes], held: list[np.ndarray]) -> pa.RecordBatch:
+        """Empties ``held``: its numbers are the most that a task holds, so they are joined and changed in place."""
+        keys = np.concatenate(held)
+        held.clear()
         group = (word_keys(names) % np.uint64(groups)).astype(np.int32)
         order = np.argsort(group, kind="stable")
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        word, other = np.divmod(keys, 2 * size)
-        keys = np.sort(place[word] * (2 * size) + other)
-        starts = np.searchsorted(keys, np.arange(len(names) + 1) * (2 * size))
+        moved = np.empty(len(order), keys.dtype)  # what brings a word's numbers to its place in ``order``
+        moved[order] = (np.arange(len(order)) - order) * (2 * size)
+        for i in range(0, len(keys), _FLUSH):
+            part = keys[i:i + _FLUSH]
+            part += moved[part // (2 * size)]
+        keys.sort()
+        starts = np.searchsorted(keys, (np.arange(len(names) + 1) * (2 * size)).astype(keys.dtype))
         parts, first = np.unique(group[order], return_index=True)
         first = np.append(first, len(names))
         lists = lambda values: pa.ListArray.from_arrays(pa.array(first, pa.int32()), values)
