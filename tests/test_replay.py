@@ -26,6 +26,20 @@ def test_number_of_batches_does_not_grow_with_the_table(spark, sf001, tmp_path,
     assert spark.read.parquet(str(tmp_path / "counts")).select("batch_id").distinct().count() <= sources.MOST_BATCHES + 1
 
 
+def test_state_of_a_replay_has_partitions_for_its_rows_not_for_the_session(spark, sf001, tmp_path):
+    key, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(3 * cores))
+    try:
+        counts = hashtags.stream_hashtag_counts_job(spark, sf001, str(tmp_path / "tags"))
+        assert spark.conf.get(key) == str(3 * cores)
+    finally:
+        spark.conf.set(key, before)
+    assert_same_rows(counts, sf001, hashtags.STREAM_HASHTAG_COUNTS_SQL)
+    for name in ("tags",):
+        assert len(list((tmp_path / name / "checkpoint/state/0").glob("[0-9]*"))) == cores
+
+
 def test_restarted_replay_neither_loses_nor_doubles_rows(spark, sf001, tmp_path):
     for _ in range(2):
         counts = hashtags.stream_hashtag_counts_job(spark, sf001, str(tmp_path / "tags"), rows_per_batch=2500)
