@@ -32,12 +32,13 @@ def test_state_of_a_replay_has_partitions_for_its_rows_not_for_the_session(spark
     spark.conf.set(key, str(3 * cores))
     try:
         counts = hashtags.stream_hashtag_counts_job(spark, sf001, str(tmp_path / "tags"))
+        lines.stream_word_count_job(spark, sf001, str(tmp_path / "words"))
         hashtags.run_hashtag_board(spark, sf001, str(tmp_path / "board"), "test_snapshot_partitions")
         assert spark.conf.get(key) == str(3 * cores)
     finally:
         spark.conf.set(key, before)
     assert_same_rows(counts, sf001, hashtags.STREAM_HASHTAG_COUNTS_SQL)
-    for name in ("tags", "board"):
+    for name in ("tags", "words", "board"):
         assert len(list((tmp_path / name / "checkpoint/state/0").glob("[0-9]*"))) == cores
 
 
