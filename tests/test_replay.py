@@ -42,6 +42,14 @@ def test_state_of_a_replay_has_partitions_for_its_rows_not_for_the_session(spark
         assert len(list((tmp_path / name / "checkpoint/state/0").glob("[0-9]*"))) == cores
 
 
+def test_posts_are_deduplicated_without_their_texts(spark, sf001, tmp_path):
+    posts = hashtags.valid_feed_stream(sources.table_stream(spark, sf001, "feed_posts"), "received_at", "1 minute")
+    assert posts.columns == ["post_id", "received_at", "tags"]
+    board = hashtags.run_hashtag_board(spark, sf001, str(tmp_path), "test_snapshot_batches", rows_per_batch=1500)
+    assert_same_rows(board.snapshot(spark), sf001, hashtags.STREAM_SNAPSHOT_TABLE_SQL)
+    assert_same_rows(board.final_tops(spark), sf001, hashtags.STREAM_TOP_HASHTAGS_SQL)
+
+
 def test_restarted_replay_neither_loses_nor_doubles_rows(spark, sf001, tmp_path):
     for _ in range(2):
         counts = hashtags.stream_hashtag_counts_job(spark, sf001, str(tmp_path / "tags"), rows_per_batch=2500)
